@@ -51,7 +51,7 @@ def _magnitude_bits(x: Column, *, mant_bits: int, bias: int, nan_bits: int) -> C
     against exact powers of two, so the result is exact.
     """
     a = F.abs(x.cast("double"))
-    e0 = F.floor(F.log2(a)).cast("int")
+    e0 = F.floor(F.log2(a)).try_cast("int")
     e = (
         F.when(F.pow(F.lit(2.0), e0) > a, e0 - 1)
         .when(F.pow(F.lit(2.0), e0 + 1) <= a, e0 + 1)
@@ -226,7 +226,7 @@ def encode_columns(df, columns: list[tuple[str, str]], out_prefix: str = "_v_",
         cur = step(cur, {**{f"_a_{n}": F.abs(F.col(f"_x_{n}")) for n in names_f},
                          **{f"_s_{n}": _negative(F.col(f"_x_{n}")) & ~F.isnan(F.col(f"_x_{n}")) for n in names_f}},
                    [f"_x_{n}" for n in names_f])
-        cur = step(cur, {f"_e0_{n}": F.floor(F.log2(F.col(f"_a_{n}"))).cast("int") for n in names_f}, [])
+        cur = step(cur, {f"_e0_{n}": F.floor(F.log2(F.col(f"_a_{n}"))).try_cast("int") for n in names_f}, [])
         cur = step(cur, {f"_e_{n}": F.when(F.pow(F.lit(2.0), F.col(f"_e0_{n}")) > F.col(f"_a_{n}"), F.col(f"_e0_{n}") - 1)
                          .when(F.pow(F.lit(2.0), F.col(f"_e0_{n}") + 1) <= F.col(f"_a_{n}"), F.col(f"_e0_{n}") + 1)
                          .otherwise(F.col(f"_e0_{n}")) for n in names_f}, [f"_e0_{n}" for n in names_f])

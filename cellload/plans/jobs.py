@@ -50,10 +50,11 @@ def load_all_tables(spark: SparkSession, root: str, store: CellStore | None = No
     def run(name):
         s = spec(name)
         lines = read_stem_lines(spark, root, s.stem, s.shards)
-        return load_lines(lines, s, store, raise_on_bad=False)
+        return load_lines(lines, s, store, raise_on_bad=False, record=False)
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         results = list(pool.map(run, LOAD_ORDER))
+    store.append_reports([r.report_row() for r in results])
     rows = [(r.table, r.status, r.lines_read, r.rows_overwritten, r.cells_written) for r in results]
     return spark.createDataFrame(
         rows, "tbl string, status string, lines_read bigint, rows_overwritten bigint, cells_written bigint"

@@ -134,11 +134,13 @@ def _bad_line_message(exc: BaseException) -> str | None:
 
 
 def load_lines(lines: DataFrame, spec: TableSpec, store: CellStore,
-               load: str | None = None, raise_on_bad: bool = True) -> LoadResult:
+               load: str | None = None, raise_on_bad: bool = True,
+               record: bool = True) -> LoadResult:
     """Load a lines frame (``shard, line_no, line``) into ``store``.
 
     ``load`` names the write; re-running with the same name replaces what
-    an earlier, interrupted attempt under that name left behind.
+    an earlier, interrupted attempt under that name left behind.  With
+    ``record`` the outcome is appended to the store's load reports.
     """
     load = load or new_load_name(spec.name)
     n_cells = len(spec.cell_columns)
@@ -167,7 +169,8 @@ def load_lines(lines: DataFrame, spec: TableSpec, store: CellStore,
         result = LoadResult(spec.name, load, "failed", None, None, None, msg, store)
     if result.status == "failed" and result.lines_read is None:
         result.lines_read = lines.count()
-    store.append_reports([result.report_row()])
+    if record:
+        store.append_reports([result.report_row()])
     if result.status == "failed" and raise_on_bad:
         raise LoadError(result.error)
     return result
