@@ -79,49 +79,63 @@ def column_problem(raw: Column, col: Col) -> tuple[str, Column] | None:
     return None
 
 
-def problems(fields: Column, spec: TableSpec) -> tuple[Column, Column]:
-    """(reason, first bad column) of a split line; both NULL when it is good."""
-    n = F.size(fields)
-    by_reason: dict[str, list[tuple[str, Column]]] = {}
+def problem_flags(fields: Column, spec: TableSpec) -> dict[str, tuple[str, str, Column]]:
+    """Per checked column: flag name -> (reason, column name, condition)."""
+    flags = {}
     for i, col in enumerate(spec.columns):
         p = column_problem(raw_field(fields, i), col)
         if p is not None:
-            by_reason.setdefault(p[0], []).append((col.name, p[1]))
-    reason = F.when(n != spec.n_fields, F.lit("field_count"))
-    column = F.when(n != spec.n_fields, F.lit(None).cast("string"))
+            flags[f"_p{i}"] = (p[0], col.name, p[1])
+    return flags
+
+
+def problems(flags: dict[str, tuple[str, str, Column]], n_fields: int, field_count: Column) -> tuple[Column, Column]:
+    """(reason, first bad column) from named flag columns; NULL when good."""
+    wrong_count = field_count != n_fields
+    reason = F.when(wrong_count, F.lit("field_count"))
+    column = F.when(wrong_count, F.lit(None).cast("string"))
     for r in ("bad_number", "bad_date", "required_empty"):
-        checks = by_reason.get(r, [])
-        if not checks:
+        names = [(k, c) for k, (rr, c, _) in flags.items() if rr == r]
+        if not names:
             continue
-        any_bad = checks[0][1]
-        for _, c in checks[1:]:
-            any_bad = any_bad | c
+        any_bad = F.greatest(*[F.col(k) for k, _ in names]) if len(names) > 1 else F.col(names[0][0])
         reason = reason.when(any_bad, F.lit(r))
-        first = F.coalesce(*[F.when(c, F.lit(name)) for name, c in checks])
-        column = column.when(any_bad, first)
+        column = column.when(any_bad, F.coalesce(*[F.when(F.col(k), F.lit(c)) for k, c in names]))
     return reason, column
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines → ``shard, line_no, line, _pos, _reason, _bad_column`` + ``keep``.
 
-    ``keep`` lists spec columns to type as well (for example the key).
+    ``keep`` lists spec columns to type as well (for example the key).  The
+    checks run in narrow steps: split once, one boolean per checked field,
+    then the reason, so no field is parsed twice.
     """
-    fields = split_fields(F.col("line"))
-    staged = lines.select("shard", "line_no", "line", fields.alias(FIELDS))
-    reason, column = problems(F.col(FIELDS), spec)
+    staged = lines.select("shard", "line_no", "line", split_fields(F.col("line")).alias(FIELDS))
+    fields = F.col(FIELDS)
+    flags = problem_flags(fields, spec)
     typed = [
-        typed_value(raw_field(F.col(FIELDS), spec.columns.index(spec.column(c))), spec.column(c), spec).alias(c)
+        typed_value(raw_field(fields, spec.columns.index(spec.column(c))), spec.column(c), spec).alias(c)
         for c in keep
     ]
-    return staged.select(
+    flagged = staged.select(
+        "shard", "line_no", "line", F.size(fields).alias("_nf"),
+        *[cond.alias(k) for k, (_, _, cond) in flags.items()],
+        *typed,
+    )
+    reason, column = problems(flags, spec.n_fields, F.col("_nf"))
+    # Tying the reason to the task id (always >= 0) makes it non-deterministic,
+    # which keeps the optimiser from pushing filters on it below this step;
+    # pushed down, a filter would split the line once per checked field.
+    reason = F.when(F.spark_partition_id() >= 0, reason)
+    return flagged.select(
         "shard",
         "line_no",
         "line",
         file_position(F.col("shard"), F.col("line_no")).alias(POS),
         reason.alias(REASON),
         column.alias(BAD_COLUMN),
-        *typed,
+        *keep,
     )
 
 
