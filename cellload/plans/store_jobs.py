@@ -144,3 +144,34 @@ def scan_key_range(spark: SparkSession, root: str, start: str = "0b10", stop: st
         (F.col("tbl") == table) & (F.col("row_key") >= start) & (F.col("row_key") < stop)
     )
     return newest(v).select("row_key", "family", "qualifier", "value")
+
+
+# Reference SQL (DuckDB dialect, one view per input table) stating what the
+# version jobs above return; the tests compare each job with it.
+LATEST_CELLS_SQL = """
+SELECT tbl, row_key, family, qualifier, max(ts) AS ts, arg_max(value, ts) AS value
+FROM prior_cells GROUP BY tbl, row_key, family, qualifier
+"""
+
+CELLS_AS_OF_SQL = """
+SELECT tbl, row_key, family, qualifier, max(ts) AS ts, arg_max(value, ts) AS value
+FROM prior_cells WHERE ts <= TIMESTAMP '2005-02-15 00:00:00'
+GROUP BY tbl, row_key, family, qualifier
+"""
+
+FAMILY_CELL_COUNTS_SQL = """
+WITH cur AS (
+  SELECT tbl, row_key, family, qualifier, arg_max(value, ts) AS value
+  FROM prior_cells GROUP BY tbl, row_key, family, qualifier)
+SELECT tbl, family, count(DISTINCT row_key) AS n_rows, count(*) AS n_cells,
+       count(*) FILTER (WHERE octet_length(value) = 0) AS n_empty,
+       CAST(sum(octet_length(value)) AS BIGINT) AS value_bytes
+FROM cur GROUP BY tbl, family
+"""
+
+SCAN_KEY_RANGE_SQL = """
+SELECT row_key, family, qualifier, arg_max(value, ts) AS value
+FROM prior_cells
+WHERE tbl = 'item' AND row_key >= '0b10' AND row_key < '0b11'
+GROUP BY row_key, family, qualifier
+"""
