@@ -35,9 +35,11 @@ from .unit_cache import UnitCache, small_batches, units
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Places of the rank map; a vocabulary may fill half of them.
 SLOTS = 1 << 17
-NO_RANK = 2**31 - 1
+PLACES = 2**32
 SHARD_WORDS = 2_000_000
 GATHER = 300_000
+#: Words that one task merges.
+TASK_WORDS = 50_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -68,12 +70,11 @@ def rank_map(ranks: dict[bytes, int]) -> Column:
     return F.split(F.lit(" ".join(map(str, [*signed, *values]))), " ").cast("array<bigint>")
 
 
-def rank_of(piece: Column, ranks: Column) -> Column:
-    """Rank of a piece (hex), null if it has none."""
-    key = F.xxhash64(piece)
+def rank_of(key: Column, ranks: Column) -> Column:
+    """Rank of the piece with this hash, null if it has none."""
     places = [F.shiftrightunsigned(key, 20 * turn).bitwiseAND(F.lit(SLOTS - 1)).cast("int") for turn in (0, 1)]
     found = F.when(F.get(ranks, places[0]) == key, F.get(ranks, places[0] + SLOTS))
-    return found.when(F.get(ranks, places[1]) == key, F.get(ranks, places[1] + SLOTS)).cast("int")
+    return found.when(F.get(ranks, places[1]) == key, F.get(ranks, places[1] + SLOTS))
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -83,37 +84,37 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def word_ids(word: Column, ranks: Column) -> Column:
     """Token ids of a word, given the literal rank map."""
-    return bound(ranks, lambda table: F.transform(merged_pieces(word, table), lambda p: rank_of(p, table)))
+    hashes = lambda pieces: F.transform(pieces, lambda p: F.xxhash64(p))
+    return bound(ranks, lambda table: F.transform(hashes(merged_pieces(word, table)), lambda h: rank_of(h, table).cast("int")))
 
 
 def merged_pieces(word: Column, ranks: Column) -> Column:
     """Pieces (hex) that the merges leave of a word."""
 
-    def rank(pair: Column) -> Column:
-        return F.coalesce(rank_of(pair, ranks), F.lit(NO_RANK))
-
     def pieces(text: Column) -> Column:
         return F.split(F.substring(text, F.lit(2), F.length(text) - 2), "><")
 
     def best(parts: Column) -> Column:
-        return F.array_min(F.zip_with(
-            F.slice(parts, F.lit(1), F.size(parts) - 1), F.slice(parts, F.lit(2), F.size(parts) - 1),
-            lambda a, b: F.struct(rank(F.concat(a, b)).alias("rank"), a.alias("left"), b.alias("right"))))
+        pairs = F.zip_with(parts, F.slice(parts, F.lit(2), F.size(parts)), lambda a, b: F.xxhash64(F.concat(a, b)))
+        # Rank and place in one number: the least is the leftmost of the lowest rank; pairs without a rank are null.
+        ranked = F.transform(pairs, lambda h, i: rank_of(h, ranks) * F.lit(PLACES) + i)
+        return F.struct(F.array_min(ranked).alias("first"), parts.alias("parts"))
 
     def merge(state: Column, _: Column) -> Column:
-        def apply(pair: Column) -> Column:
-            found = pair["rank"] < NO_RANK
-            old = F.concat(F.lit("<"), pair["left"], F.lit("><"), pair["right"], F.lit(">"))
-            new = F.concat(F.lit("<"), pair["left"], pair["right"], F.lit(">"))
-            return F.struct(F.when(found, F.replace(state["text"], old, new)).otherwise(state["text"]).alias("text"),
-                            F.coalesce(found, F.lit(False)).alias("open"))
+        def apply(found: Column) -> Column:
+            at = (found["first"] % PLACES).cast("int")
+            left, right = F.get(found["parts"], at), F.get(found["parts"], at + 1)
+            old = F.concat(F.lit("<"), left, F.lit("><"), right, F.lit(">"))
+            new = F.concat(F.lit("<"), left, right, F.lit(">"))
+            return F.struct(F.when(found["first"].isNull(), state["text"]).otherwise(
+                F.replace(state["text"], old, new)).alias("text"), found["first"].isNotNull().alias("open"))
 
         return F.when(state["open"], bound(bound(pieces(state["text"]), best), apply)).otherwise(state)
 
-    start = F.struct(F.regexp_replace(F.hex(word.cast("binary")), "(..)", "<$1>").alias("text"), F.lit(True).alias("open"))
-    turns = F.sequence(F.lit(1), F.greatest(F.octet_length(word) - 1, F.lit(1)))
     whole = F.hex(word.cast("binary"))
-    return F.when(rank(whole) < NO_RANK, F.array(whole)).otherwise(
+    start = F.struct(F.regexp_replace(whole, "(..)", "<$1>").alias("text"), F.lit(True).alias("open"))
+    turns = F.sequence(F.lit(1), F.greatest(F.octet_length(word) - 1, F.lit(1)))
+    return F.when(rank_of(F.xxhash64(whole), ranks).isNotNull(), F.array(whole)).otherwise(
         pieces(F.aggregate(turns, start, merge)["text"]))
 
 
@@ -208,6 +209,8 @@ def _cache(folder: str, bits: int) -> UnitCache:
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], keep: list[str | Column], text: str = "text") -> DataFrame:
     """``keep`` columns and each text's token ids (``ids``)."""
     words = stored(distinct_words(documents, text), "words")
+    # Words are small and merges slow: parts of equal number, not size.
+    words = words.repartition(max(documents.sparkSession.sparkContext.defaultParallelism, words.count() // TASK_WORDS))
     encoded = stored(words.select("word", word_ids(F.col("word"), rank_map(ranks)).alias("ids")), "word-ids")
     folder, bits = write_word_ids(encoded)
 
