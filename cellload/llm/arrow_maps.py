@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def map_texts(df: DataFrame, text: str, keep: list[str | Column], schema: str,
@@ -19,7 +20,8 @@ def map_texts(df: DataFrame, text: str, keep: list[str | Column], schema: str,
     """
     columns = df.select(*keep, F.col(text).cast("string").alias("_mapped_text"))
     kept = columns.schema.fields[:-1]
-    new = df.sparkSession.createDataFrame([], schema).columns
+    made_fields = df.sparkSession.createDataFrame([], schema).schema.fields
+    new = [f.name for f in made_fields]
 
     def run(batches):
         step = make()
@@ -29,8 +31,7 @@ def map_texts(df: DataFrame, text: str, keep: list[str | Column], schema: str,
                 yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *made],
                                                  [*batch.schema.names[:len(kept)], *new])
 
-    head = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
-    return columns.mapInArrow(run, head + schema)
+    return columns.mapInArrow(run, StructType([*kept, *made_fields]))
 
 
 def joined(parts: list[list[np.ndarray]]) -> list[np.ndarray]:

@@ -150,4 +150,6 @@ def keep_good(documents: DataFrame) -> DataFrame:
     """
     host = host_of(F.col("source")).alias("_host")
     hosts = judge_hosts(measure_texts(documents, [host]))
-    return with_verdicts(measure_texts(documents, ["*", host]), hosts).where("kept").select(*documents.columns)
+    # The rows travel as one column, so that none of theirs clashes with a measure.
+    measured = measure_texts(documents, [F.struct("*").alias("_row"), host])
+    return with_verdicts(measured, hosts).where("kept").select("_row.*")

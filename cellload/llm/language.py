@@ -167,5 +167,6 @@ def keep_identified(documents: DataFrame) -> DataFrame:
     ``lang`` is filled in where it was null.
     """
     model = fit_language_model(documents)
-    found = predict_languages(documents, model, ["*"]).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*documents.columns)
+    found = predict_languages(documents, model, [F.struct("*").alias("_row")]).where(F.col("lang_pred") != UNKNOWN)
+    found = found.select("_row.*", F.col("lang_pred").alias("_found_lang"))
+    return found.withColumn("lang", F.coalesce("lang", "_found_lang")).select(*documents.columns)

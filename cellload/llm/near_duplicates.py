@@ -13,7 +13,7 @@ out clearly different ones and full sets decide the rest.
 Documents with the same set are one class from the start.  In a bucket, all
 members are compared with one pivot, which settles a large group of copies in
 one pass; then the members still outside the bucket's main component become
-pivots in turn.  It ends when every two members of a bucket either are in one
+pivots in turn, more in each pass.  It ends when every two members of a bucket either are in one
 component or have been compared, so no pair of a bucket is passed over and no
 bucket is ever expanded into all its pairs.
 
@@ -144,11 +144,18 @@ def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFram
 
 
 def _buckets(unique: DataFrame) -> DataFrame:
-    """``bucket, doc_id`` of all buckets with two members or more."""
+    """``bucket, doc_id, weight`` of all buckets with two members or more.
+
+    ``weight`` adds up the sizes of the document's buckets: the text that the
+    others of a group were copied from agrees with more of them than they do
+    among themselves.
+    """
     rows = unique.select("doc_id", F.posexplode("bands").alias("band", "value"))
     rows = rows.select(F.xxhash64("band", "value").alias("bucket"), "doc_id")
-    crowded = stored(rows.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
-    return stored(rows.join(crowded, "bucket"), "bucket-members")
+    crowded = stored(rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "buckets")
+    members = stored(rows.join(crowded, "bucket"), "bucket-members")
+    weights = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    return stored(members.drop("size").join(weights, "doc_id"), "weighted-members")
 
 
 def link_similar(documents: DataFrame, unique: DataFrame) -> DataFrame:
@@ -163,7 +170,7 @@ def link_similar(documents: DataFrame, unique: DataFrame) -> DataFrame:
             now = members.withColumn("component", F.col("doc_id"))
         else:
             now = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            now = now.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+            now = now.select("bucket", "doc_id", "weight", F.coalesce("component", "doc_id").alias("component"))
         sizes = now.groupBy("bucket", "component").count()
         unsettled = stored(sizes.groupBy("bucket").agg(
             F.max(F.struct("count", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"),
@@ -173,8 +180,8 @@ def link_similar(documents: DataFrame, unique: DataFrame) -> DataFrame:
         now = stored(now.join(unsettled, "bucket"), "unsettled-members")
         # The same document is the pivot of all its buckets where it can be, so that pairs recur and merge.
         order = F.xxhash64("doc_id", F.lit(5))
-        pivots = now.where("component <> main").groupBy("bucket", F.pmod(order, F.lit(pivots_each)).alias("turn")).agg(
-            F.min(F.struct(order.alias("order"), "doc_id", "component")).alias("pivot"))
+        pivots = now.where(F.lit(links is None) | (F.col("component") != F.col("main"))).groupBy("bucket", F.pmod(order, F.lit(pivots_each)).alias("turn")).agg(
+            F.min(F.struct(-F.col("weight"), order.alias("order"), "doc_id", "component")).alias("pivot"))
         pivots = stored(pivots.select("bucket", F.col("pivot.doc_id").alias("pivot"),
                                       F.col("pivot.component").alias("pivot_component")), "pivots")
         pairs = now.join(pivots, "bucket").where("component <> pivot_component")
@@ -183,9 +190,9 @@ def link_similar(documents: DataFrame, unique: DataFrame) -> DataFrame:
         links = stored(new if links is None else links.unionByName(new), "similar-pairs")
         labels = connected_components(links)
         # A pivot has met everyone in its bucket.
-        members = now.select("bucket", "doc_id").join(
+        members = now.select("bucket", "doc_id", "weight").join(
             pivots.select("bucket", F.col("pivot").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
-        pivots_each = PIVOTS
+        pivots_each *= PIVOTS
     return labels if labels is not None else ids.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("component"))
 
 
