@@ -27,5 +27,5 @@ def key_value(row_key: Column) -> Column:
     negative = F.startswith(row_key, F.lit("-"))
     digits = F.regexp_extract(row_key, r"^-?0b([01]+)$", 1)
     magnitude = F.when(digits != "", F.conv(digits, 2, 10))
-    as_long = magnitude.try_cast("long")
-    return F.when(negative, F.try_subtract(F.lit(0).cast("long"), as_long)).otherwise(as_long)
+    # 2^63 fits no long, but its negative does.
+    return F.when(negative, F.concat(F.lit("-"), magnitude).try_cast("long")).otherwise(magnitude.try_cast("long"))

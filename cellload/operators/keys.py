@@ -1,13 +1,12 @@
-"""Row keys from a column or from line position.
+"""Row keys from line position.
 
 Position keys number lines 0, 1, 2, ... in file order (shard, then line_no)
 across all shards of a stem.  The numbering is exact and distributed: lines
-are counted per (shard, block of 65,536 line numbers); a cumulative sum over
-that small frame gives each block's first position, and a line's position
-is its block's base plus its rank inside the block.  A block holds at most
-65,536 lines whatever the data's skew, so no task ever ranks a whole shard.
-When a block's line numbers are dense (the normal case) the rank is plain
-arithmetic and the lines are not shuffled at all.
+are counted per (shard, block of 65,536 line numbers).  A shard without gaps
+in its line numbers, the normal case, then needs one offset, and a line's
+position is plain arithmetic: the lines themselves are not shuffled.  In a
+shard with gaps each block has an offset and lines are ranked within their
+block, so no task ever ranks a whole shard.
 """
 
 from __future__ import annotations
@@ -15,16 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.keys import binary_key
-
 BLOCK_BITS = 16
-# Above this many blocks the offsets are joined by a shuffle instead of a
-# broadcast (one block row is a few dozen bytes).
-BROADCAST_BLOCKS = 200_000
-
-
-def key_from_column(df: DataFrame, column: str, out: str = "row_key") -> DataFrame:
-    return df.withColumn(out, binary_key(F.col(column)))
 
 
 def block_of(line_no) -> F.Column:
@@ -41,55 +31,37 @@ def block_stats(lines: DataFrame, extra_aggs: tuple = ()) -> DataFrame:
     )
 
 
-def block_offsets(stats: DataFrame) -> DataFrame:
-    """Each block's first position, and whether its line numbers are dense."""
-    in_shard = Window.partitionBy("shard").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    blocks = stats.select(
-        "shard",
-        "_block",
-        "_lo",
-        (F.col("_n") == F.col("_hi").cast("long") - F.col("_lo") + 1).alias("_dense"),
-        F.coalesce(F.sum("_n").over(in_shard), F.lit(0)).alias("_in_shard"),
-    )
-    totals = stats.groupBy("shard").agg(F.sum("_n").alias("_total"))
+def shard_offsets(stats: DataFrame) -> DataFrame:
+    """Per shard: its first position and line number, and whether it has no gaps.
+
+    The frame is cached and filled, so Spark knows its size when it chooses
+    how to join it.
+    """
+    shards = stats.groupBy("shard").agg(
+        F.sum("_n").alias("_total"), F.min("_lo").alias("_first"), F.max("_hi").alias("_last"))
     # One row per shard: the only unpartitioned window, over a small frame.
-    shard_before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shard_base = totals.select(
-        "shard", F.coalesce(F.sum("_total").over(shard_before), F.lit(0)).alias("_shard_base")
-    )
-    return blocks.join(shard_base, "shard").select(
-        "shard",
-        "_block",
-        "_lo",
-        "_dense",
-        (F.col("_shard_base") + F.col("_in_shard")).alias("_base"),
-    )
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = shards.select(
+        "shard", "_first",
+        (F.col("_total") == F.col("_last").cast("long") - F.col("_first") + 1).alias("_dense"),
+        F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base"),
+    ).cache()
+    offsets.count()
+    return offsets
 
 
-def attach_ordinal(lines: DataFrame, offsets: DataFrame, n_blocks: int, all_dense: bool,
-                   out: str = "_ordinal") -> DataFrame:
+def attach_ordinal(lines: DataFrame, stats: DataFrame, offsets: DataFrame, out: str = "_ordinal") -> DataFrame:
     """Add the 0-based file-order position of every line."""
-    side = F.broadcast(offsets) if n_blocks <= BROADCAST_BLOCKS else offsets
-    joined = lines.withColumn("_block", block_of(F.col("line_no"))).join(side, ["shard", "_block"])
-    direct = F.col("_base") + F.col("line_no") - F.col("_lo")
-    if all_dense:
-        res = joined.withColumn(out, direct)
-    else:
-        in_block = Window.partitionBy("shard", "_block").orderBy("line_no")
-        dense = joined.where(F.col("_dense")).withColumn(out, direct)
-        sparse = joined.where(~F.col("_dense")).withColumn(
-            out, F.col("_base") + F.row_number().over(in_block) - 1
-        )
-        res = dense.unionByName(sparse)
-    return res.drop("_block", "_lo", "_dense", "_base")
-
-
-def key_from_ordinal(lines: DataFrame, out: str = "row_key") -> DataFrame:
-    """Position keys for a lines frame (``shard, line_no`` required)."""
-    stats = block_stats(lines).cache()
-    agg = stats.agg(F.count(F.lit(1)), F.min(F.col("_n") == F.col("_hi").cast("long") - F.col("_lo") + 1)).first()
-    n_blocks, all_dense = int(agg[0]), bool(agg[1]) if agg[1] is not None else True
-    res = attach_ordinal(lines, block_offsets(stats), n_blocks, all_dense)
-    return res.withColumn(out, binary_key(F.col("_ordinal")))
+    columns = lines.columns
+    dense = lines.join(offsets.where("_dense"), "shard").select(
+        *columns, (F.col("_base") + F.col("line_no") - F.col("_first")).alias(out))
+    gaps = offsets.where("not _dense")
+    if gaps.isEmpty():
+        return dense
+    earlier = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = stats.join(gaps, "shard").select(
+        "shard", "_block", (F.col("_base") + F.coalesce(F.sum("_n").over(earlier), F.lit(0))).alias("_start"))
+    in_block = Window.partitionBy("shard", "_block").orderBy("line_no")
+    sparse = lines.withColumn("_block", block_of(F.col("line_no"))).join(blocks, ["shard", "_block"]).select(
+        *columns, (F.col("_start") + F.row_number().over(in_block) - 1).alias(out))
+    return dense.unionByName(sparse)

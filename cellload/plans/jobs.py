@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from ..operators.parse import BAD_COLUMN, REASON, parse_lines
 from ..sinks.cell_store import CellStore, new_load_name
 from ..sources.line_tables import read_stem_lines, read_table
 from ..tables import LOAD_ORDER, SPECS, position_keyed, spec
-from .load import LoadError, cells_of, column_keyed_cells, load_lines, load_table, position_keyed_plan
+from .load import LoadResult, cells_of, column_keyed_cells, load_lines, load_table, missing_families
 from .store_jobs import CELL, newest, prior_cells
 
 UNLOADED = ("household_demographics", "web_returns")
@@ -49,8 +50,11 @@ def load_all_tables(spark: SparkSession, root: str, store: CellStore | None = No
 
     def run(name):
         s = spec(name)
-        lines = read_stem_lines(spark, root, s.stem, s.shards)
-        return load_lines(lines, s, store, raise_on_bad=False, record=False)
+        try:
+            lines = read_stem_lines(spark, root, s.stem, s.shards)
+            return load_lines(lines, s, store, raise_on_bad=False, record=False)
+        except Exception as e:  # one table's trouble must not stop the others
+            return LoadResult(s.name, new_load_name(s.name), "failed", None, None, None, str(e), store)
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         results = list(pool.map(run, LOAD_ORDER))
@@ -61,6 +65,40 @@ def load_all_tables(spark: SparkSession, root: str, store: CellStore | None = No
     )
 
 
+def load_report(spark: SparkSession, root: str, store: CellStore | None = None) -> DataFrame:
+    """Run all loads, then read the reports that the store keeps of them."""
+    store = store or CellStore.fresh(spark)
+    load_all_tables(spark, root, store)
+    return store.reports().select(*REPORT_COLUMNS)
+
+
+def visible_row_counts(spark: SparkSession, root: str, store: CellStore | None = None) -> DataFrame:
+    """Run all loads, then count the distinct row keys in every table of the store."""
+    store = store or CellStore.fresh(spark)
+    load_all_tables(spark, root, store)
+    tables = sorted(r.tbl for r in store.declared().select("tbl").distinct().collect())
+    counts = [store.versions(t).agg(F.count_distinct("row_key").alias("visible_rows")).select(F.lit(t).alias("tbl"), "visible_rows")
+              for t in tables]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def load_into_declared_tables(spark: SparkSession, root: str, store: CellStore | None = None) -> DataFrame:
+    """Run all loads into tables with only the families they were declared with.
+
+    A load that needs another family is rejected before it writes.
+    """
+    store = store or CellStore.fresh(spark)
+    store.create_tables(read_table(spark, root, "family_decl"))
+    missing = [(n, ",".join(missing_families(store, spec(n))) or None) for n in LOAD_ORDER]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(lambda n: load_lines(
+            read_stem_lines(spark, root, spec(n).stem, spec(n).shards), spec(n), store,
+            raise_on_bad=False, record=False), LOAD_ORDER))
+    store.append_reports([r.report_row() for r in results])
+    rows = [(n, r.status, m, r.cells_written) for (n, m), r in zip(missing, results, strict=True)]
+    return spark.createDataFrame(rows, "tbl string, status string, missing_families string, cells_written bigint")
+
+
 def quarantine_bad_lines(spark: SparkSession, root: str, store: CellStore | None = None) -> DataFrame:
     """Load the valid review lines; set malformed ones aside with a reason.
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import binary_key
 from ..operators.encode import CELL_COLUMNS, to_cells
-from ..operators.keys import attach_ordinal, block_offsets, block_stats
+from ..operators.keys import attach_ordinal, block_stats, shard_offsets
 from ..operators.merge import collapse_last_write
 from ..operators.parse import BAD_COLUMN, POS, REASON, fail_on_bad_lines, parse_lines, type_lines
 from ..sinks.cell_store import CellStore, new_load_name
@@ -96,10 +96,8 @@ def position_keyed_plan(lines: DataFrame, spec: TableSpec, validate: bool = True
         parsed, (F.sum(F.when(F.col(REASON).isNotNull(), 1).otherwise(0)).alias("_bad"),)
     ).cache()
     summary = stats.agg(
-        F.count(F.lit(1)).alias("blocks"),
         F.sum("_n").alias("lines"),
         F.sum("_bad").alias("bad"),
-        F.min(F.col("_n") == F.col("_hi").cast("long") - F.col("_lo") + 1).alias("dense"),
     ).first()
     n_lines = int(summary["lines"] or 0)
     if summary["bad"]:
@@ -116,9 +114,7 @@ def position_keyed_plan(lines: DataFrame, spec: TableSpec, validate: bool = True
             f"{first[REASON]}{where} ({summary['bad']} bad lines)"
         )
     good = parsed.select("shard", "line_no", "line")
-    numbered = attach_ordinal(
-        good, block_offsets(stats), int(summary["blocks"]), bool(summary["dense"]) if summary["dense"] is not None else True
-    )
+    numbered = attach_ordinal(good, stats, shard_offsets(stats))
     typed = type_lines(
         numbered.withColumn("row_key", binary_key(F.col("_ordinal"))), spec, extra=("row_key",)
     )
@@ -133,6 +129,12 @@ def _bad_line_message(exc: BaseException) -> str | None:
     return text[i:].splitlines()[0]
 
 
+def missing_families(store: CellStore, spec: TableSpec) -> list[str]:
+    """Families the load writes that the store's table wasn't created with, sorted."""
+    declared = {r.family for r in store.declared().where(F.col("tbl") == spec.name).collect()}
+    return [f for f in spec.families if f not in declared]
+
+
 def load_lines(lines: DataFrame, spec: TableSpec, store: CellStore,
                load: str | None = None, raise_on_bad: bool = True,
                record: bool = True) -> LoadResult:
@@ -145,6 +147,9 @@ def load_lines(lines: DataFrame, spec: TableSpec, store: CellStore,
     load = load or new_load_name(spec.name)
     n_cells = len(spec.cell_columns)
     try:
+        missing = missing_families(store, spec)
+        if missing:
+            raise LoadError(f"{spec.name} has no column family {', '.join(missing)}")
         if spec.position_keyed:
             cells, n_lines, stats = position_keyed_plan(lines, spec)
             try:

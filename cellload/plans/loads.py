@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sinks.cell_store import CellStore
-from ..tables import position_keyed, spec
+from ..tables import EXTRA_SPECS, position_keyed, spec
 from .load import cells_of, load_table
 
 
@@ -139,3 +139,13 @@ def load_store_returns_by_position(spark: SparkSession, root: str, store: CellSt
 def load_web_sales_by_position(spark: SparkSession, root: str, store: CellStore | None = None) -> DataFrame:
     """Every web sales line kept: keyed by line position instead of the order number."""
     return load_and_read(spark, root, position_keyed("web_sales"), store)
+
+
+def load_household_demographics(spark: SparkSession, root: str, store: CellStore | None = None) -> DataFrame:
+    """Household types keyed by hd_demo_sk; the last line per key wins."""
+    return load_and_read(spark, root, EXTRA_SPECS["household_demographics"], store)
+
+
+def load_web_returns(spark: SparkSession, root: str, store: CellStore | None = None) -> DataFrame:
+    """Returned web order lines, keyed by line position."""
+    return load_and_read(spark, root, EXTRA_SPECS["web_returns"], store)

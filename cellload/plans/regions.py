@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.ranks import global_rank
+from ..sinks.cell_store import CellStore
 from ..tables import spec
 from .load import column_keyed_cells
 from ..sources.line_tables import read_stem_lines
@@ -81,5 +82,11 @@ def sorted_cell_files(cells: DataFrame, splits: tuple[str, ...], path: str | Non
 
 def write_sorted_cell_files(spark: SparkSession, root: str, path: str | None = None,
                             splits: tuple[str, ...] = CLICK_SPLITS) -> DataFrame:
-    """web_clickstreams cells as one sorted bulk-load file per region of ``splits``."""
-    return sorted_cell_files(click_cells(spark, root), splits, path)
+    """Write web_clickstreams cells as one sorted bulk-load file per region of ``splits``.
+
+    The files go to ``path``, by default a new folder in the warehouse; the
+    result is read from them.
+    """
+    path = path or f"{CellStore.fresh(spark).root}/regions"
+    columns = sorted_cell_files(click_cells(spark, root), splits, path).columns
+    return spark.read.parquet(path).select(*columns)

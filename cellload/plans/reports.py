@@ -89,8 +89,10 @@ def zero_fill_report(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Groups of byte-identical lines within a stem: first position and copies."""
-    lines = read_all_lines(spark, root)
-    groups = lines.groupBy("stem", "line").agg(
+    lines = read_all_lines(spark, root).withColumn("_hash", F.xxhash64("line"))
+    # Only lines whose hash repeats are compared, and shuffled, as text.
+    repeated = lines.groupBy("stem", "_hash").count().where("count > 1").select("stem", "_hash")
+    groups = lines.join(repeated, ["stem", "_hash"], "left_semi").groupBy("stem", "line").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(file_position(F.col("shard"), F.col("line_no"))).alias("_first"),
     )
@@ -230,12 +232,13 @@ def dangling_references(spark: SparkSession, root: str) -> DataFrame:
         ("ss_customer_sk", "customer", "c_customer_sk"),
         ("ss_sold_date_sk", "date_dim", "d_date_sk"),
     ):
-        refs = ints(sales, "store_sales", [ref]).where(F.col(ref).isNotNull())
+        # Counted by key first: a hot item or day is one row when it is joined.
+        refs = ints(sales, "store_sales", [ref]).where(F.col(ref).isNotNull()).groupBy(ref).count()
         missing = refs.join(targets(tname, tcol), refs[ref] == F.col(tcol), "left_anti")
         checks.append(
             missing.agg(
-                F.count(F.lit(1)).alias("dangling_lines"),
-                F.count_distinct(ref).alias("dangling_keys"),
+                F.coalesce(F.sum("count"), F.lit(0)).alias("dangling_lines"),
+                F.count(F.lit(1)).alias("dangling_keys"),
             ).select(F.lit(ref).alias("ref_column"), "dangling_lines", "dangling_keys")
         )
     ret = ints(returns, "store_returns", ["sr_ticket_number", "sr_item_sk"]).where(
@@ -258,7 +261,7 @@ def dangling_references(spark: SparkSession, root: str) -> DataFrame:
     return _union(checks)
 
 
-def estimate_key_cardinality(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def estimate_key_cardinality(spark: SparkSession, root: str, sketch_bits: int = 15) -> DataFrame:
     """HyperLogLog estimate of distinct row keys per column-keyed load."""
     frames = []
     for name in LOAD_ORDER:
@@ -273,7 +276,7 @@ def estimate_key_cardinality(spark: SparkSession, root: str, rsd: float = 0.01)
             .select(_int_or_zero(raw_field(F.col(FIELDS), s.columns.index(s.column(s.key)))).alias("_k"))
         )
         frames.append(
-            keys.agg(F.approx_count_distinct("_k", rsd).cast("double").alias("approx_keys")).select(
+            keys.agg(F.hll_sketch_estimate(F.hll_sketch_agg("_k", sketch_bits)).cast("double").alias("approx_keys")).select(
                 F.lit(name).alias("tbl"), "approx_keys"
             )
         )

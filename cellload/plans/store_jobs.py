@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import codec
@@ -49,19 +49,13 @@ def cells_as_of(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS
 def prune_old_versions(spark: SparkSession, root: str, keep: int = 2) -> DataFrame:
     """History trim: the ``keep`` newest distinct versions of each cell.
 
-    Each round takes the newest remaining version per cell with a partial
-    aggregate, so a cell with very many versions never lands in one task.
+    Spark drops lower ranks in every map task before it shuffles, so a cell
+    with very many versions sends only a few.
     """
     versions = prior_cells(spark, root).dropDuplicates([*CELL, "ts"])
-    kept = None
-    remaining = versions
-    for _ in range(keep):
-        top = remaining.groupBy(*CELL).agg(F.max("ts").alias("ts"))
-        kept = top if kept is None else kept.unionByName(top)
-        remaining = remaining.join(top.withColumnRenamed("ts", "_top"), list(CELL)).where(
-            F.col("ts") < F.col("_top")
-        ).drop("_top")
-    return versions.join(kept, [*CELL, "ts"], "left_semi").select(*CELL, "ts", "value")
+    newest_first = Window.partitionBy(*CELL).orderBy(F.desc("ts"))
+    ranked = versions.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("_rank") <= keep).select(*CELL, "ts", "value")
 
 
 def find_partial_rows(spark: SparkSession, root: str) -> DataFrame:

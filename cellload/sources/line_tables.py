@@ -36,6 +36,12 @@ STEM_TABLES = {
     "customer_demographics": ("calendar_lines", True),
 }
 
+# Line tables outside the run over all tables.
+EXTRA_TABLES = {
+    "household_demographics": "household_demographics_lines",
+    "web_returns": "web_returns_lines",
+}
+
 SINGLE_STEM_TABLES = {t: s for s, (t, multi) in STEM_TABLES.items() if not multi}
 MULTI_STEM_TABLES = sorted({t for t, multi in STEM_TABLES.values() if multi})
 
@@ -52,7 +58,7 @@ def read_stem_lines(
     spark: SparkSession, root: str, stem: str, shards: tuple[int, ...] | None = None
 ) -> DataFrame:
     """Lines of one stem: ``shard, line_no, line``, in no particular order."""
-    table, multi = STEM_TABLES[stem]
+    table, multi = STEM_TABLES.get(stem) or (EXTRA_TABLES[stem], False)
     df = read_table(spark, root, table)
     if multi:
         df = df.where(F.col("stem") == stem)

@@ -1,4 +1,4 @@
-"""The retail tables this loader ships specs for.
+"""Specs of the retail tables.
 
 The column lists are the input schemas of the retail data set, in file
 order; types and NOT NULL flags must stay exactly as written here, because
@@ -188,11 +188,18 @@ def position_keyed(name: str) -> TableSpec:
     return _build(name, key=None)
 
 
-# Tables declared in the store that have no shipped input schema.  Their
-# columns follow the retail data set's definition so that a user with such
-# shards can load them with the generic loader.
-UNSHIPPED_SCHEMAS = {
-    "household_demographics": """
+# Tables loaded on request, outside the run over all tables.  Returned web
+# orders repeat their keys, so their rows are keyed by position.
+EXTRA_SPECS: dict[str, TableSpec] = {
+    "household_demographics": TableSpec("household_demographics", "household_demographics", parse_columns("""
         hd_demo_sk BIGINT NOT NULL, hd_income_band_sk BIGINT, hd_buy_potential STRING,
-        hd_dep_count INT, hd_vehicle_count INT""",
+        hd_dep_count INT, hd_vehicle_count INT"""), key="hd_demo_sk"),
+    "web_returns": TableSpec("web_returns", "web_returns", parse_columns("""
+        wr_returned_date_sk BIGINT, wr_returned_time_sk BIGINT, wr_item_sk BIGINT NOT NULL,
+        wr_refunded_customer_sk BIGINT, wr_refunded_cdemo_sk BIGINT, wr_refunded_hdemo_sk BIGINT,
+        wr_refunded_addr_sk BIGINT, wr_returning_customer_sk BIGINT, wr_returning_cdemo_sk BIGINT,
+        wr_returning_hdemo_sk BIGINT, wr_returning_addr_sk BIGINT, wr_web_page_sk BIGINT,
+        wr_reason_sk BIGINT, wr_order_number BIGINT NOT NULL, wr_return_quantity INT, wr_return_amt FLOAT,
+        wr_return_tax FLOAT, wr_return_amt_inc_tax FLOAT, wr_fee FLOAT, wr_return_ship_cost FLOAT,
+        wr_refunded_cash FLOAT, wr_reversed_charge FLOAT, wr_account_credit FLOAT, wr_net_loss FLOAT""")),
 }
