@@ -74,8 +74,7 @@ def test_longs_and_keys_round_trip(spark, values):
         assert r.back == r.x
         expected = "-0b" + bin(-r.x)[2:] if r.x < 0 else "0b" + bin(r.x)[2:]
         assert r.k == expected
-        if r.x != -(2**63):
-            assert r.kv == r.x
+        assert r.kv == r.x
 
 
 @settings(max_examples=20, deadline=None)

@@ -12,7 +12,7 @@ from cellload.plans.load import LoadError, cells_of, load_lines
 from cellload.sinks import CellStore
 from cellload.tables import spec
 
-from helpers import expected_cells, write_line_table
+from tests.helpers import expected_cells, write_line_table
 
 
 def test_positions_are_exact_with_and_without_gaps(spark):
