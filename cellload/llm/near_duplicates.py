@@ -17,6 +17,12 @@ pivots in turn, more in each pass.  It ends when every two members of a bucket e
 component or have been compared, so no pair of a bucket is passed over and no
 bucket is ever expanded into all its pairs.
 
+What two sets of sizes x and y have in common is at most the runs of x that occur
+in any other set.  So a document with u such runs can only be similar to sets of
+at most (7u - 3x) / 3 runs, its reach.  In a large group of edited copies most
+members that are not similar to the original have too many runs of their own to
+be similar to any other copy, and leave the bucket without a comparison.
+
 A document with fewer than five words has one run, all its words.  A null text
 or one without words has an empty set and links with nothing.  Ids should be
 unique; rows that repeat an id get the same answer.
@@ -26,7 +32,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrow_maps import joined, map_texts
@@ -43,6 +49,8 @@ BASE, RATE, LARGEST = 1.001, 20.0, 2**16 - 1
 #: Pairs estimated below this are at least seven standard errors short of 0.75.
 SURELY_DIFFERENT = 0.48
 
+MEMBER = ["bucket", "doc_id", "weight", "size", "reach"]
+
 _U64 = np.uint64
 _FACTORS = np.random.default_rng(3).integers(0, 2**63, REGISTERS, dtype=np.uint64) * _U64(2) + _U64(1)
 SKETCH = "n_shingles long, set_a long, set_b long, bands array<long>"
@@ -143,19 +151,55 @@ def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFram
     return found.select("a", "b", "runs_a", "runs_b").mapInArrow(alike, "a long, b long")
 
 
+def _reach(size: str, shared: str) -> Column:
+    """Runs that another set can have at most, to be similar to one of ``size`` runs, ``shared`` of them not its own.
+
+    It solves ``100 * shared >= 75 * (size + other - shared)`` for ``other``.
+    """
+    most = (100 + SIMILAR_PERCENT) * F.col(shared) - SIMILAR_PERCENT * F.col(size)
+    return F.floor(most / SIMILAR_PERCENT)
+
+
+def _own_runs(sets: DataFrame) -> DataFrame:
+    """``doc_id, own``: how many of its runs no other document in ``sets`` has; none is left out."""
+
+    def spread(batches):
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for i, value in enumerate(batch.column(1)):
+                runs = np.frombuffer(value.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(np.full(len(runs), ids[i]))], ["run", "doc_id"])
+
+    runs = sets.select("doc_id", "runs").mapInArrow(spread, "run long, doc_id long")
+    lone = runs.groupBy("run").agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("doc_id")).where("times = 1")
+    return lone.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
+
+
+def _within_reach(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` with the reach that their own runs leave them, less those that reach nobody in their bucket."""
+    ids = members.select("doc_id").distinct()
+    own = stored(_own_runs(sets.join(ids, "doc_id", "left_semi")), "own-runs")
+    members = members.join(own, "doc_id", "left").withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0)))
+    members = stored(members.withColumn("reach", _reach("size", "shared")).drop("own", "shared"), "reaching-members")
+    others = members.groupBy("bucket", F.col("size").alias("other_size")).agg(F.max("reach").alias("other_reach"))
+    near = (members["bucket"] == others["bucket"]) & (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
+    return stored(members.join(others, near, "left_semi"), "members-in-reach")
+
+
 def _buckets(unique: DataFrame) -> DataFrame:
-    """``bucket, doc_id, weight`` of all buckets with two members or more.
+    """``bucket, doc_id, weight, size, reach`` of all buckets with two members or more.
 
     ``weight`` adds up the sizes of the document's buckets: the text that the
     others of a group were copied from agrees with more of them than they do
     among themselves.
     """
-    rows = unique.select("doc_id", F.posexplode("bands").alias("band", "value"))
-    rows = rows.select(F.xxhash64("band", "value").alias("bucket"), "doc_id")
-    crowded = stored(rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "buckets")
+    rows = unique.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "value"))
+    rows = rows.select(F.xxhash64("band", "value").alias("bucket"), "doc_id", F.col("n_shingles").alias("size"))
+    crowded = stored(rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1"), "buckets")
     members = stored(rows.join(crowded, "bucket"), "bucket-members")
-    weights = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    return stored(members.drop("size").join(weights, "doc_id"), "weighted-members")
+    weights = members.groupBy("doc_id").agg(F.sum("crowd").alias("weight"))
+    members = members.join(weights, "doc_id").withColumn("reach", _reach("size", "size"))
+    return stored(members.select(*MEMBER), "weighted-members")
 
 
 def link_similar(documents: DataFrame, unique: DataFrame) -> DataFrame:
@@ -164,13 +208,13 @@ def link_similar(documents: DataFrame, unique: DataFrame) -> DataFrame:
     ids = stored(members.select("doc_id").distinct(), "candidates")
     sketches = stored(unique.join(ids, "doc_id", "left_semi").select("doc_id", "n_shingles", "bands"), "candidate-sketches")
     sets = stored(full_sets(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")), "candidate-sets")
-    links, labels, pivots_each = None, None, 1
+    links, labels, pivots_each, own_runs_known = None, None, 1, False
     while True:
         if labels is None:
             now = members.withColumn("component", F.col("doc_id"))
         else:
             now = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            now = now.select("bucket", "doc_id", "weight", F.coalesce("component", "doc_id").alias("component"))
+            now = now.select(*MEMBER, F.coalesce("component", "doc_id").alias("component"))
         sizes = now.groupBy("bucket", "component").count()
         unsettled = stored(sizes.groupBy("bucket").agg(
             F.max(F.struct("count", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"),
@@ -178,19 +222,23 @@ def link_similar(documents: DataFrame, unique: DataFrame) -> DataFrame:
         if unsettled.isEmpty():
             break
         now = stored(now.join(unsettled, "bucket"), "unsettled-members")
+        if links is not None and not own_runs_known:
+            members, own_runs_known = _within_reach(now.select(*MEMBER), sets), True
+            continue
         # The same document is the pivot of all its buckets where it can be, so that pairs recur and merge.
         order = F.xxhash64("doc_id", F.lit(5))
         pivots = now.where(F.lit(links is None) | (F.col("component") != F.col("main"))).groupBy("bucket", F.pmod(order, F.lit(pivots_each)).alias("turn")).agg(
-            F.min(F.struct(-F.col("weight"), order.alias("order"), "doc_id", "component")).alias("pivot"))
-        pivots = stored(pivots.select("bucket", F.col("pivot.doc_id").alias("pivot"),
-                                      F.col("pivot.component").alias("pivot_component")), "pivots")
-        pairs = now.join(pivots, "bucket").where("component <> pivot_component")
+            F.min(F.struct(-F.col("weight"), order.alias("order"), "doc_id", "component", "size", "reach")).alias("pivot"))
+        pivots = stored(pivots.select("bucket", F.col("pivot.doc_id").alias("pivot"), *[
+            F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("component", "size", "reach")]), "pivots")
+        pairs = now.join(pivots, "bucket").where(
+            "component <> pivot_component and size <= pivot_reach and pivot_size <= reach")
         pairs = pairs.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
         new = _similar(stored(pairs, "pairs"), sketches, sets)
         links = stored(new if links is None else links.unionByName(new), "similar-pairs")
         labels = connected_components(links)
-        # A pivot has met everyone in its bucket.
-        members = now.select("bucket", "doc_id", "weight").join(
+        # A pivot has met everyone in its bucket that it could be similar to.
+        members = now.select(*MEMBER).join(
             pivots.select("bucket", F.col("pivot").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
         pivots_each *= PIVOTS
     return labels if labels is not None else ids.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("component"))
