@@ -21,7 +21,9 @@ What two sets of sizes x and y have in common is at most the runs of x that occu
 in any other set.  So a document with u such runs can only be similar to sets of
 at most (7u - 3x) / 3 runs, its reach.  In a large group of edited copies most
 members that are not similar to the original have too many runs of their own to
-be similar to any other copy, and leave the bucket without a comparison.
+be similar to any other copy, and leave the bucket without a comparison.  For
+the rest, counts of such runs in 64 parts bound what a pair has in common, and
+only pairs that could be similar are formed.
 
 A document with fewer than five words has one run, all its words.  A null text
 or one without words has an empty set and links with nothing.  Ids should be
@@ -43,7 +45,7 @@ from .words import WordBlock, mix, windows, word_blocks
 RUN_WORDS = 5
 SIMILAR_PERCENT = 75
 REGISTERS, BAND = 128, 4
-PIVOTS = 16
+PIVOTS, PARTS = 16, 64
 #: SetSketch parameters: base of the scale, rate of the hashes, largest register.
 BASE, RATE, LARGEST = 1.001, 20.0, 2**16 - 1
 #: Pairs estimated below this are at least seven standard errors short of 0.75.
@@ -160,29 +162,45 @@ def _reach(size: str, shared: str) -> Column:
     return F.floor(most / SIMILAR_PERCENT)
 
 
-def _own_runs(sets: DataFrame) -> DataFrame:
-    """``doc_id, own``: how many of its runs no other document in ``sets`` has; none is left out."""
+def _profiles(sets: DataFrame) -> DataFrame:
+    """``doc_id, shared, parts``: how many runs of a document occur in another one of ``sets``, in all and by 64 parts.
+
+    Parts are remainders of the runs' hashes.  Two sets have at most the sum over parts of
+    the smaller count in common.
+    """
 
     def spread(batches):
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for i, value in enumerate(batch.column(1)):
+            for doc_id, value in zip(batch.column(0), batch.column(1), strict=True):
                 runs = np.frombuffer(value.as_buffer(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(np.full(len(runs), ids[i]))], ["run", "doc_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(np.full(len(runs), doc_id.as_py()))], ["run", "doc_id"])
+
+    def count(batches):
+        for batch in batches:
+            parts = []
+            for runs, own in zip(batch.column(1), batch.column(2), strict=True):
+                counts = np.bincount(np.frombuffer(runs.as_buffer(), np.uint64) % _U64(PARTS), minlength=PARTS)
+                if own.is_valid:
+                    own = own.values.to_numpy().view(np.uint64)
+                    counts -= np.bincount(own % _U64(PARTS), minlength=PARTS)
+                parts.append(counts)
+            shared = pa.array([int(c.sum()) for c in parts], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), shared, pa.array(parts, pa.list_(pa.int32()))], ["doc_id", "shared", "parts"])
 
     runs = sets.select("doc_id", "runs").mapInArrow(spread, "run long, doc_id long")
     lone = runs.groupBy("run").agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("doc_id")).where("times = 1")
-    return lone.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
+    own = stored(lone.groupBy("doc_id").agg(F.collect_list("run").alias("own")), "own-runs")
+    return sets.join(own, "doc_id", "left").select("doc_id", "runs", "own").mapInArrow(
+        count, "doc_id long, shared long, parts array<int>")
 
 
-def _within_reach(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _within_reach(members: DataFrame, profiles: DataFrame) -> DataFrame:
     """``members`` with the reach that their own runs leave them, less those that reach nobody in their bucket."""
-    ids = members.select("doc_id").distinct()
-    own = stored(_own_runs(sets.join(ids, "doc_id", "left_semi")), "own-runs")
-    members = members.join(own, "doc_id", "left").withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0)))
-    members = stored(members.withColumn("reach", _reach("size", "shared")).drop("own", "shared"), "reaching-members")
-    others = members.groupBy("bucket", F.col("size").alias("other_size")).agg(F.max("reach").alias("other_reach"))
-    near = (members["bucket"] == others["bucket"]) & (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
+    members = members.drop("reach").join(profiles.select("doc_id", "shared"), "doc_id")
+    members = stored(members.withColumn("reach", _reach("size", "shared")).select(*MEMBER), "reaching-members")
+    others = members.groupBy(F.col("bucket").alias("other_bucket"), F.col("size").alias("other_size")).agg(
+        F.max("reach").alias("other_reach"))
+    near = F.expr("bucket = other_bucket and other_size <= reach and size <= other_reach")
     return stored(members.join(others, near, "left_semi"), "members-in-reach")
 
 
@@ -208,7 +226,7 @@ def link_similar(documents: DataFrame, unique: DataFrame) -> DataFrame:
     ids = stored(members.select("doc_id").distinct(), "candidates")
     sketches = stored(unique.join(ids, "doc_id", "left_semi").select("doc_id", "n_shingles", "bands"), "candidate-sketches")
     sets = stored(full_sets(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")), "candidate-sets")
-    links, labels, pivots_each, own_runs_known = None, None, 1, False
+    links, labels, profiles, pivots_each = None, None, None, 1
     while True:
         if labels is None:
             now = members.withColumn("component", F.col("doc_id"))
@@ -222,8 +240,10 @@ def link_similar(documents: DataFrame, unique: DataFrame) -> DataFrame:
         if unsettled.isEmpty():
             break
         now = stored(now.join(unsettled, "bucket"), "unsettled-members")
-        if links is not None and not own_runs_known:
-            members, own_runs_known = _within_reach(now.select(*MEMBER), sets), True
+        if links is not None and profiles is None:
+            unsettled_sets = sets.join(now.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            profiles = stored(_profiles(stored(unsettled_sets, "unsettled-sets")), "profiles")
+            members = _within_reach(now.select(*MEMBER), profiles)
             continue
         # The same document is the pivot of all its buckets where it can be, so that pairs recur and merge.
         order = F.xxhash64("doc_id", F.lit(5))
@@ -231,8 +251,14 @@ def link_similar(documents: DataFrame, unique: DataFrame) -> DataFrame:
             F.min(F.struct(-F.col("weight"), order.alias("order"), "doc_id", "component", "size", "reach")).alias("pivot"))
         pivots = stored(pivots.select("bucket", F.col("pivot.doc_id").alias("pivot"), *[
             F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("component", "size", "reach")]), "pivots")
-        pairs = now.join(pivots, "bucket").where(
-            "component <> pivot_component and size <= pivot_reach and pivot_size <= reach")
+        possible = F.expr("component <> pivot_component and size <= pivot_reach and pivot_size <= reach")
+        left, right = now, pivots
+        if profiles is not None:
+            left = now.join(profiles.select("doc_id", "parts"), "doc_id")
+            right = pivots.join(profiles.select(F.col("doc_id").alias("pivot"), F.col("parts").alias("pivot_parts")), "pivot")
+            common = F.aggregate(F.zip_with("parts", "pivot_parts", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+            possible &= (100 + SIMILAR_PERCENT) * common.cast("long") >= SIMILAR_PERCENT * (F.col("size") + F.col("pivot_size"))
+        pairs = left.join(right, "bucket").where(possible)
         pairs = pairs.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
         new = _similar(stored(pairs, "pairs"), sketches, sets)
         links = stored(new if links is None else links.unionByName(new), "similar-pairs")
