@@ -2,20 +2,26 @@
 
 Patterns find e-mail and IP addresses, card numbers and international phone
 numbers.  Every string that could be such a thing is then a node of a
-conditional random field.  Its own potentials come from its shape, with weights
-fitted to the patterns' findings in a bounded sample.  Skip edges join mentions
-of the same number or address, however far apart, and favour equal labels;
-messages pass along them until they settle.  So a phone number written once
-with its country code is also found where it stands without it.
-
-Repeated mentions are chained to the one before and to the first, so a string
-that fills a document costs two edges an occurrence.  Null and empty texts have
-no spans.
+conditional random field.  Its own potentials come from its shape and from the
+words beside it, fitted to the patterns' findings in a bounded sample.  Skip
+edges join mentions of the same number or address, however far apart, and favour
+equal labels; messages pass along them until they settle.  So a phone number
+written once with its country code is also found where it stands without it.
+
+The patterns only know phone numbers with a country code, so a number without one
+isn't proof of the contrary: in the fit, a mention of something that the patterns
+found elsewhere in the text has that finding's label.
+
+All mentions of a string are joined to one of them, which the patterns found if
+they found any, so a string that fills a document costs one edge an occurrence.
+Null and empty texts have no spans.
 """
 
 from __future__ import annotations
 
+import math
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +34,13 @@ from .spans import SPANS, overlaps, span, span_report
 KINDS = ("email", "ip", "card", "phone")
 #: Texts whose candidates the shape weights are fitted to.
 SAMPLE_TEXTS = 2000
-AGREEMENT, ROUNDS, CERTAIN = 3.0, 8, 0.9
+#: Last digits that mentions of the same number share: as many as the shortest phone number has.
+SAME_DIGITS = 7
+#: Different numbers agree in these digits by chance once in ten million times.
+AGREEMENT = SAME_DIGITS * math.log(10)
+ROUNDS, CERTAIN, SURE = 8, 0.9, 30.0
+#: Neighbouring words are counted in so many hashed groups; ``WORD_PRIOR`` more counts with the usual labels steady them.
+WORD_GROUPS, WORD_PRIOR = 4096, 10.0
 
 _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -106,8 +118,31 @@ def _labels(nodes: list[re.Match], known: list[dict]) -> np.ndarray:
     return out
 
 
-def fit_shape_weights(texts: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS) -> np.ndarray:
-    """Softmax weights of the shapes, from candidates in at most ``sample_texts`` texts.
+def _mention_key(string: str) -> str:
+    """Equal for mentions of the same address or number; a number may lack its leading digits."""
+    return string.lower() if "@" in string else _digits(string)[-SAME_DIGITS:]
+
+
+def _shared_labels(strings: list[str], labels: np.ndarray) -> np.ndarray:
+    """``labels``, with those of the patterns' findings given to other mentions that can have them."""
+    known = {_mention_key(s): k for s, k in zip(strings, labels, strict=True) if k}
+    out = labels.copy()
+    for i in np.flatnonzero(labels == 0) if known else ():
+        label = known.get(_mention_key(strings[i]), 0)
+        if _possible(strings[i])[label]:
+            out[i] = label
+    return out
+
+
+def _word_groups(text: str, node: re.Match) -> list[int]:
+    """Groups of the words before and after a string."""
+    before, after = text[max(0, node.start() - 40):node.start()].split(), text[node.end():node.end() + 40].split()
+    return [zlib.crc32(side + w.strip(".,:;()").lower().encode()) % WORD_GROUPS
+            for side, w in ((b"<", before[-1] if before else ""), (b">", after[0] if after else ""))]
+
+
+def fit_potentials(texts: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS) -> tuple[np.ndarray, np.ndarray]:
+    """Softmax weights of the shapes and potentials of word groups, from candidates in at most ``sample_texts`` texts.
 
     The sample holds the texts of smallest hash, so a table always gives the same weights.
     """
@@ -118,39 +153,43 @@ def fit_shape_weights(texts: DataFrame, text: str = "text", sample_texts: int =
             x, y = [], []
             for t in batch.column(0).to_pylist():
                 nodes = list(_CANDIDATE.finditer(t))[:1000]
-                x += [[float(v) for v in _shape(m[0])] for m in nodes]
-                y += _labels(nodes, patterned(t)).tolist()
+                labels = _shared_labels([m[0] for m in nodes], _labels(nodes, patterned(t))).tolist()
+                for m, label in zip(nodes, labels, strict=True):
+                    x += [[float(v) for v in _shape(m[0])], *[[float(g)] for g in _word_groups(t, m)]]
+                    y += [label] * 3
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.int64())], ["x", "y"])
 
     hashed = rows.select("text", F.xxhash64("text").alias("_order"))
     least = hashed.select("_order").orderBy("_order").limit(sample_texts).agg(F.max("_order")).first()[0]
     sample = hashed.where(F.col("_order") <= (least if least is not None else 0)).select("text").coalesce(8)
-    # Shapes are few; equal ones are added up before they reach the driver.
+    # Shapes and word groups are few; equal ones are added up before they reach the driver.
     found = sample.mapInArrow(candidates, "x array<double>, y long").groupBy("x", "y").count().collect()
+    words = np.zeros((WORD_GROUPS, 1 + len(KINDS)))
+    for row in found:
+        if len(row["x"]) == 1:
+            words[int(row["x"][0]), row["y"]] += row["count"]
+    usual = (words.sum(0) + 1) / (words.sum() + words.shape[1])
+    # Half of each: the words on both sides tell much the same.
+    words = 0.5 * np.log((words + WORD_PRIOR * usual) / (words.sum(1, keepdims=True) + WORD_PRIOR) / usual)
+    found = [row for row in found if len(row["x"]) > 1]
     weights = np.zeros((len(_shape("")), 1 + len(KINDS)))
     if not found:
         weights[0, 0] = 5.0
-        return weights
+        return weights, words
     x, y = np.array([r["x"] for r in found]), np.eye(1 + len(KINDS))[[r["y"] for r in found]]
     n = np.array([r["count"] for r in found], float)[:, None]
     for _ in range(2000):
         p = np.exp(x @ weights - (x @ weights).max(1, keepdims=True))
         weights += 0.5 * (x.T @ (n * (y - p / p.sum(1, keepdims=True))) / n.sum() - 1e-4 * weights)
-    return weights
+    return weights, words
 
 
-def _skip_edges(strings: list[str]) -> list[tuple[int, int]]:
-    """Pairs of mentions of the same address or number; a number may lack its leading digits."""
-    first, last, edges = {}, {}, []
-    for i, s in enumerate(strings):
-        key = s.lower() if "@" in s else _digits(s)[-8:]
-        if key in last:
-            edges.append((last[key], i))
-            if first[key] != last[key]:
-                edges.append((first[key], i))
-        first.setdefault(key, i)
-        last[key] = i
-    return edges
+def _skip_edges(strings: list[str], labels: np.ndarray) -> list[tuple[int, int]]:
+    """Joins every mention to one of the same address or number, to a pattern's finding where there is one."""
+    keys, hubs = [_mention_key(s) for s in strings], {}
+    for i in (*np.flatnonzero(labels), *range(len(strings))):
+        hubs.setdefault(keys[i], int(i))
+    return [(hubs[key], i) for i, key in enumerate(keys) if hubs[key] != i]
 
 
 def _beliefs(own: np.ndarray, edges: list[tuple[int, int]]) -> np.ndarray:
@@ -173,7 +212,8 @@ def _beliefs(own: np.ndarray, edges: list[tuple[int, int]]) -> np.ndarray:
     return p / p.sum(1, keepdims=True)
 
 
-def personal_spans(text: str, weights: np.ndarray) -> list[dict]:
+def personal_spans(text: str, weights: np.ndarray, words: np.ndarray | None = None) -> list[dict]:
+    """All spans of a text, by the weights of shapes and, if given, the potentials of word groups."""
     known = patterned(text)
     nodes = list(_CANDIDATE.finditer(text))
     if not nodes:
@@ -182,10 +222,13 @@ def personal_spans(text: str, weights: np.ndarray) -> list[dict]:
     if (labels > 0).all():
         return known
     own = np.array([_shape(m[0]) for m in nodes], float) @ weights
-    own[~np.array([_possible(m[0]) for m in nodes])] = -30
+    if words is not None:
+        own += words[np.array([_word_groups(text, m) for m in nodes])].sum(1)
+    own -= own.max(1, keepdims=True)
+    own[~np.array([_possible(m[0]) for m in nodes])] = -SURE
     own[labels > 0] = 0
-    own[np.flatnonzero(labels), labels[labels > 0]] = 10  # the patterns' findings stand
-    beliefs = _beliefs(own, _skip_edges([m[0] for m in nodes]))
+    own[np.flatnonzero(labels), labels[labels > 0]] = SURE  # the patterns' findings stand
+    beliefs = _beliefs(own, _skip_edges([m[0] for m in nodes], labels))
     best = beliefs.argmax(1)
     for i in np.flatnonzero((labels == 0) & (best > 0) & (beliefs.max(1) >= CERTAIN)):
         if not overlaps(*nodes[i].span(), known):
@@ -195,12 +238,12 @@ def personal_spans(text: str, weights: np.ndarray) -> list[dict]:
 
 def find_personal_data(texts: DataFrame, keep: list[str | Column], text: str = "text") -> DataFrame:
     """``keep`` columns and the ``spans`` of personal data in every text."""
-    weights = fit_shape_weights(texts, text)
+    weights, words = fit_potentials(texts, text)
     kind = texts.sparkSession.createDataFrame([], SPANS).schema["spans"].dataType
 
     def step(column):
         from pyspark.sql.pandas.types import to_arrow_type
-        return [pa.array([personal_spans(t.as_py() or "", weights) for t in column], to_arrow_type(kind))]
+        return [pa.array([personal_spans(t.as_py() or "", weights, words) for t in column], to_arrow_type(kind))]
 
     return map_texts(texts, text, keep, SPANS, lambda: step)
 
