@@ -162,11 +162,14 @@ def predict_held_out(documents: DataFrame, folds: int = 4, held_out: int = 2) ->
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """Documents in some language; those without a letter go.
+    """Documents with a letter in their text; those without one are in no language.
 
-    ``lang`` is filled in where it was null.
+    ``lang`` is filled in where it was null.  It stays null if no document has one to learn from.
     """
     model = fit_language_model(documents)
-    found = predict_languages(documents, model, [F.struct("*").alias("_row")]).where(F.col("lang_pred") != UNKNOWN)
-    found = found.select("_row.*", F.col("lang_pred").alias("_found_lang"))
+    written = documents.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    if not model.languages:
+        return written
+    found = predict_languages(written, model, [F.struct("*").alias("_row")])
+    found = found.select("_row.*", F.expr(f"nullif(lang_pred, '{UNKNOWN}')").alias("_found_lang"))
     return found.withColumn("lang", F.coalesce("lang", "_found_lang")).select(*documents.columns)
