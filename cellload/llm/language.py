@@ -5,8 +5,8 @@ word is judged by its runs of four letters, or else three, two, one: the
 longest length of which any run is known.  The language with the largest sum
 wins.
 
-The model is fitted on a bounded sample, ``documents_per_language`` labelled
-texts of each language, and is small enough to travel with every task.
+The model is fitted on a bounded sample, about ``documents_per_language`` different
+labelled texts of each language, and is small enough to travel with every task.
 
 Words are runs of letters (any byte outside ASCII counts as one), in lower
 case for A-Z.  A null text, or one without a letter, is ``und`` with score 0.
@@ -58,17 +58,19 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
                        documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
     """Fit on a sample of rows whose text and language aren't null.
 
-    Rows are drawn by a hash of the text, so the same table gives the same model.
+    Texts are drawn by their hash, so the same table gives the same model.  Copies of a text
+    count once, however many rows they fill.
     """
     rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))
     rows = rows.where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row a language
+    found = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("text").alias("texts")).collect()
+    sizes, different = ({r["lang"]: r[c] for r in found} for c in ("rows", "texts"))  # one row a language
     languages = tuple(sorted(sizes))
     number = {x: i for i, x in enumerate(languages)}
     share = F.lit(0.0)
     for x in languages:
-        share = F.when(F.col("lang") == x, min(1.0, documents_per_language / sizes[x])).otherwise(share)
-    sample = rows.where(F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_003)) < share * 1_000_003)
+        share = F.when(F.col("lang") == x, min(1.0, documents_per_language / different[x])).otherwise(share)
+    sample = rows.where(F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_003)) < share * 1_000_003).distinct()
 
     def count(batches):
         held = {}

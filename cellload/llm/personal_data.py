@@ -145,6 +145,7 @@ def fit_potentials(texts: DataFrame, text: str = "text", sample_texts: int = SAM
     """Softmax weights of the shapes and potentials of word groups, from candidates in at most ``sample_texts`` texts.
 
     The sample holds the texts of smallest hash, so a table always gives the same weights.
+    Copies of a text count once, however many rows they fill.
     """
     rows = texts.select(F.col(text).cast("string").alias("text")).where(F.col("text").rlike("[0-9]{3}|@"))
 
@@ -160,8 +161,8 @@ def fit_potentials(texts: DataFrame, text: str = "text", sample_texts: int = SAM
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.int64())], ["x", "y"])
 
     hashed = rows.select("text", F.xxhash64("text").alias("_order"))
-    least = hashed.select("_order").orderBy("_order").limit(sample_texts).agg(F.max("_order")).first()[0]
-    sample = hashed.where(F.col("_order") <= (least if least is not None else 0)).select("text").coalesce(8)
+    least = hashed.select("_order").distinct().orderBy("_order").limit(sample_texts).agg(F.max("_order")).first()[0]
+    sample = hashed.where(F.col("_order") <= (least if least is not None else 0)).select("text").distinct().coalesce(8)
     # Shapes and word groups are few; equal ones are added up before they reach the driver.
     found = sample.mapInArrow(candidates, "x array<double>, y long").groupBy("x", "y").count().collect()
     words = np.zeros((WORD_GROUPS, 1 + len(KINDS)))
