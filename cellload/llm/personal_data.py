@@ -22,6 +22,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -142,7 +143,7 @@ def _word_groups(text: str, node: re.Match) -> list[int]:
 
 
 def fit_potentials(texts: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS) -> tuple[np.ndarray, np.ndarray]:
-    """Softmax weights of the shapes and potentials of word groups, from candidates in at most ``sample_texts`` texts.
+    """Softmax weights of the shapes and potentials of word groups, from all candidates in at most ``sample_texts`` texts.
 
     The sample holds the texts of smallest hash, so a table always gives the same weights.
     Copies of a text count once, however many rows they fill.
@@ -150,21 +151,23 @@ def fit_potentials(texts: DataFrame, text: str = "text", sample_texts: int = SAM
     rows = texts.select(F.col(text).cast("string").alias("text")).where(F.col("text").rlike("[0-9]{3}|@"))
 
     def candidates(batches):
+        times = Counter()
         for batch in batches:
-            x, y = [], []
             for t in batch.column(0).to_pylist():
-                nodes = list(_CANDIDATE.finditer(t))[:1000]
+                nodes = list(_CANDIDATE.finditer(t))
                 labels = _shared_labels([m[0] for m in nodes], _labels(nodes, patterned(t))).tolist()
                 for m, label in zip(nodes, labels, strict=True):
-                    x += [[float(v) for v in _shape(m[0])], *[[float(g)] for g in _word_groups(t, m)]]
-                    y += [label] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.int64())], ["x", "y"])
+                    times.update((x, label) for x in (tuple(map(float, _shape(m[0]))), *[(float(g),) for g in _word_groups(t, m)]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([x for x, _ in times], pa.list_(pa.float64())), pa.array([y for _, y in times], pa.int64()),
+             pa.array(times.values(), pa.int64())], ["x", "y", "times"])
 
     hashed = rows.select("text", F.xxhash64("text").alias("_order"))
     least = hashed.select("_order").distinct().orderBy("_order").limit(sample_texts).agg(F.max("_order")).first()[0]
     sample = hashed.where(F.col("_order") <= (least if least is not None else 0)).select("text").distinct().coalesce(8)
     # Shapes and word groups are few; equal ones are added up before they reach the driver.
-    found = sample.mapInArrow(candidates, "x array<double>, y long").groupBy("x", "y").count().collect()
+    found = sample.mapInArrow(candidates, "x array<double>, y long, times long").groupBy("x", "y").agg(
+        F.sum("times").alias("count")).collect()
     words = np.zeros((WORD_GROUPS, 1 + len(KINDS)))
     for row in found:
         if len(row["x"]) == 1:
