@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from . import (
     byte_bpe,
+    collocations,
     host_rules,
     language,
     near_duplicates,
@@ -15,6 +16,7 @@ from . import (
     packing,
     personal_data,
     secret_scan,
+    vector_codes,
     vector_links,
     warc,
 )
@@ -77,3 +79,13 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """What a WARC archive of all pages holds, read back from it."""
     return warc.archive_round_trip(_table(spark, root, "pages"))
+
+
+def compress_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with the error that they leave."""
+    return vector_codes.compress_vectors(_table(spark, root, "embeddings"))
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language that keep together best."""
+    return collocations.find_collocations(_table(spark, root, "documents"))
