@@ -16,6 +16,7 @@ from . import (
     packing,
     personal_data,
     secret_scan,
+    toxicity,
     vector_codes,
     vector_links,
     warc,
@@ -89,3 +90,8 @@ def compress_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The phrases of each language that keep together best."""
     return collocations.find_collocations(_table(spark, root, "documents"))
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of all documents, learned from the labels outside the held-out fold."""
+    return toxicity.score_held_out(_table(spark, root, "documents"), _table(spark, root, "labels"))

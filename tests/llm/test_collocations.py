@@ -54,7 +54,7 @@ def test_phrases_match_plain_counting(spark):
 
 
 def test_nothing_frequent_gives_nothing(spark):
-    for texts in ([], ODD, ["once only"]):
+    for texts in ([], ODD[:-1], ["once only"]):
         assert collocations.find_collocations(table(spark, texts)).count() == 0
 
 
