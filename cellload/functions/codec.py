@@ -8,104 +8,10 @@ code generation; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-LONG_MIN = -(2**63)
-
-
-def _le_hex(hex16: Column, n_bytes: int) -> Column:
-    """Reverse the low ``n_bytes`` bytes of a 16-digit big-endian hex string."""
-    return F.concat(*[F.substring(hex16, 15 - 2 * i, 2) for i in range(n_bytes)])
-
-
-def _hex16(value: Column) -> Column:
-    # hex() of a negative long already has 16 digits (two's complement).
-    return F.lpad(F.hex(value.cast("long")), 16, "0")
-
-
-def le_bytes(value: Column, n_bytes: int) -> Column:
-    """Low ``n_bytes`` bytes of an integer, little-endian; NULL stays NULL."""
-    return F.unhex(_le_hex(_hex16(value), n_bytes))
-
-
-def long_bytes(value: Column) -> Column:
-    return le_bytes(value, 8)
-
-
-def int_bytes(value: Column) -> Column:
-    return le_bytes(value, 4)
-
-
-def _negative(x: Column) -> Column:
-    # -0.0 compares equal to 0.0 and math functions normalise it; its text
-    # form keeps the sign.
-    return (x < 0) | ((x == 0) & F.startswith(x.cast("string"), F.lit("-")))
-
-
-def _magnitude_bits(x: Column, *, mant_bits: int, bias: int, nan_bits: int) -> Column:
-    """IEEE 754 bits of ``abs(x)`` (sign bit clear) as a non-negative long.
-
-    ``x`` must already be exactly representable in the target width (a FLOAT
-    widened to DOUBLE is).  The exponent comes from log2 and is corrected
-    against exact powers of two, so the result is exact.
-    """
-    a = F.abs(x.cast("double"))
-    e0 = F.floor(F.log2(a)).try_cast("int")
-    e = (
-        F.when(F.pow(F.lit(2.0), e0) > a, e0 - 1)
-        .when(F.pow(F.lit(2.0), e0 + 1) <= a, e0 + 1)
-        .otherwise(e0)
-    )
-    normal = (e + bias).cast("long") * F.lit(1 << mant_bits) + (
-        (a / F.pow(F.lit(2.0), e) - 1.0) * float(1 << mant_bits)
-    ).cast("long")
-    # Scale subnormals by 2^(bias - 1 + mant_bits) in two exact steps, since
-    # 2^1074 itself is not a double.
-    scale = bias - 1 + mant_bits
-    subnormal = (a * F.lit(2.0 ** (scale // 2)) * F.lit(2.0 ** (scale - scale // 2))).cast("long")
-    return (
-        F.when(a == 0, F.lit(0))
-        .when(F.isnan(a), F.lit(nan_bits))
-        .when(a == float("inf"), F.lit((2 * bias + 1) << mant_bits))
-        .when(a < 2.0 ** (1 - bias), subnormal)
-        .otherwise(normal)
-        .cast("long")
-    )
-
-
-def double_bits(x: Column) -> Column:
-    """IEEE 754 binary64 bits of a double as a long (two's complement view)."""
-    x = x.cast("double")
-    mag = _magnitude_bits(x, mant_bits=52, bias=1023, nan_bits=0x7FF8000000000000)
-    return F.when(_negative(x) & ~F.isnan(x), mag + F.lit(LONG_MIN)).otherwise(mag)
-
-
-def double_bytes(x: Column) -> Column:
-    return long_bytes(double_bits(x))
-
-
-def float_bits(x: Column) -> Column:
-    """IEEE 754 binary32 bits of a float as a long in [0, 2^32)."""
-    x = x.cast("float").cast("double")
-    mag = _magnitude_bits(x, mant_bits=23, bias=127, nan_bits=0x7FC00000)
-    return F.when(_negative(x) & ~F.isnan(x), mag + F.lit(1 << 31)).otherwise(mag)
-
-
-def float_bytes(x: Column) -> Column:
-    return int_bytes(float_bits(x))
-
+from functools import lru_cache
 
-def text_bytes(x: Column) -> Column:
-    return F.encode(x, "UTF-8")
-
-
-def date_bytes(x: Column) -> Column:
-    return F.encode(F.date_format(x, "yyyy-MM-dd"), "UTF-8")
-
-
-def empty_bytes() -> Column:
-    return F.lit(bytearray())
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def _be_hex(value: Column, n_bytes: int) -> Column:
@@ -168,101 +74,94 @@ def decode_text(value: Column) -> Column:
     return F.when(F.length(value) > 0, F.decode(value, "UTF-8"))
 
 
-# -- staged encoding ------------------------------------------------------------
+# -- encoding -------------------------------------------------------------------
 #
-# The one-expression encoders above are convenient for a few columns, but a
-# wide row repeats their sub-expressions so often that generated code can
-# outgrow a JVM method.  ``encode_columns`` computes the same bytes in a few
-# narrow projection steps; each step names its intermediate results so no
-# sub-expression is ever evaluated twice.
-
-def _reverse8(c: Column, step: int) -> Column:
-    if step == 0:
-        return (F.shiftleft(c.bitwiseAND(F.lit(0x00FF00FF00FF00FF)), 8)).bitwiseOR(
-            F.shiftrightunsigned(c, 8).bitwiseAND(F.lit(0x00FF00FF00FF00FF))
-        )
-    if step == 1:
-        return (F.shiftleft(c.bitwiseAND(F.lit(0x0000FFFF0000FFFF)), 16)).bitwiseOR(
-            F.shiftrightunsigned(c, 16).bitwiseAND(F.lit(0x0000FFFF0000FFFF))
-        )
-    return F.shiftleft(c, 32).bitwiseOR(F.shiftrightunsigned(c, 32))
-
-
-def _reverse4(c: Column) -> Column:
+# A wide row repeats the sub-expressions of an encoder so often that one big
+# expression would outgrow a JVM method.  ``encode_columns`` works in narrow
+# projection steps; each names its intermediate results, so none is computed
+# twice.  The steps are one nested SQL query: a load has hundreds of these
+# expressions, and text is parsed and analysed in one call where column objects take
+# a call for every operator.
+
+# Mantissa bits, exponent bias and the bits of NaN of each floating type.
+_FLOATING = {"DOUBLE": (52, 1023, 0x7FF8000000000000), "FLOAT": (23, 127, 0x7FC00000)}
+_PAIRS = 0x00FF00FF00FF00FF
+_QUADS = 0x0000FFFF0000FFFF
+
+
+def _swapped(c: str, mask: int, bits: int) -> str:
+    """Neighbouring groups of ``bits`` bits swapped; ``mask`` selects the lower ones."""
+    return f"shiftleft({c} & {mask}L, {bits}) | (shiftrightunsigned({c}, {bits}) & {mask}L)"
+
+
+def _magnitude(n: str, kind: str) -> str:
+    """IEEE 754 bits, sign bit clear, from the magnitude ``_a_`` and its binary exponent ``_e_``."""
+    mantissa, bias, nan = _FLOATING[kind]
+    a, e = f"`_a_{n}`", f"`_e_{n}`"
+    # Subnormals are scaled by 2^(bias - 1 + mantissa) in two exact steps: 2^1074 itself is no double.
+    scale = bias - 1 + mantissa
     return (
-        F.shiftrightunsigned(c, 24).bitwiseAND(F.lit(0xFF))
-        .bitwiseOR(F.shiftrightunsigned(c, 8).bitwiseAND(F.lit(0xFF00)))
-        .bitwiseOR(F.shiftleft(c, 8).bitwiseAND(F.lit(0xFF0000)))
-        .bitwiseOR(F.shiftleft(c, 24).bitwiseAND(F.lit(0xFF000000)))
-    )
-
-
-def encode_columns(df, columns: list[tuple[str, str]], out_prefix: str = "_v_", keep: list[str] | None = None):
-    """Add ``<out_prefix><name>`` cell bytes for each ``(name, type)``.
+        f"CAST(CASE WHEN {a} = 0 THEN 0L WHEN isnan({a}) THEN {nan}L"
+        f" WHEN {a} = double('Infinity') THEN {(2 * bias + 1) << mantissa}L"
+        f" WHEN {a} < {2.0 ** (1 - bias)!r}D THEN CAST({a} * {2.0 ** (scale // 2)!r}D * {2.0 ** (scale - scale // 2)!r}D AS BIGINT)"
+        f" ELSE CAST({e} + {bias} AS BIGINT) * {1 << mantissa}L"
+        f" + CAST(({a} / power(2D, {e}) - 1D) * {float(1 << mantissa)!r}D AS BIGINT) END AS BIGINT)")
+
+
+@lru_cache(maxsize=None)
+def _encoding_steps(columns: tuple[tuple[str, str], ...], prefix: str) -> tuple[tuple[str, ...], ...]:
+    """Projections that turn typed columns into cell bytes, as lists of SQL expressions."""
+    live = {n: f"`{n}`" for n, _ in columns}
+    steps = []
+
+    def step(new: dict[str, str], drop: str = "") -> None:
+        for name in drop.split():
+            for n, _ in columns:
+                live.pop(f"_{name}_{n}", None)
+        steps.append((*live.values(), *[f"{e} AS `{name}`" for name, e in new.items()]))
+        live.update({name: f"`{name}`" for name in new})
+
+    floats = [(n, t) for n, t in columns if t in _FLOATING]
+    if floats:
+        step({f"_x_{n}": f"CAST(CAST(`{n}` AS {t}) AS DOUBLE)" for n, t in floats})
+        # -0.0 equals 0.0; only its text form keeps the sign.
+        step({f"_s_{n}": f"(`_x_{n}` < 0 OR (`_x_{n}` = 0 AND startswith(CAST(`_x_{n}` AS STRING), '-'))) AND NOT isnan(`_x_{n}`)"
+              for n, _ in floats} | {f"_a_{n}": f"abs(`_x_{n}`)" for n, _ in floats}, "x")
+        step({f"_f_{n}": f"try_cast(floor(log2(`_a_{n}`)) AS INT)" for n, _ in floats})
+        # The logarithm may round; exact powers of two correct it.
+        step({f"_e_{n}": f"CASE WHEN power(2D, `_f_{n}`) > `_a_{n}` THEN `_f_{n}` - 1"
+                         f" WHEN power(2D, `_f_{n}` + 1) <= `_a_{n}` THEN `_f_{n}` + 1 ELSE `_f_{n}` END" for n, _ in floats}, "f")
+        step({f"_m_{n}": _magnitude(n, t) for n, t in floats}, "e a")
+        step({f"_b_{n}": f"CASE WHEN `_s_{n}` THEN `_m_{n}` + shiftleft(1L, {63 if t == 'DOUBLE' else 31}) ELSE `_m_{n}` END"
+              for n, t in floats}, "s m")
+    bits = {n: f"`_b_{n}`" if t in _FLOATING else f"CAST(`{n}` AS BIGINT)" for n, t in columns if t in ("BIGINT", "INT", *_FLOATING)}
+    wide = [n for n, t in columns if t in ("BIGINT", "DOUBLE")]
+    if bits:
+        step({f"_r_{n}": _swapped(b, _PAIRS, 8) for n, b in bits.items()}, "b")
+        step({f"_q_{n}": _swapped(f"`_r_{n}`", _QUADS, 16) for n in bits}, "r")
+    if wide:
+        step({f"_w_{n}": f"shiftleft(`_q_{n}`, 32) | shiftrightunsigned(`_q_{n}`, 32)" for n in wide}, "")
+    final = {"STRING": "encode(`{0}`, 'UTF-8')", "DATE": "encode(date_format(`{0}`, 'yyyy-MM-dd'), 'UTF-8')",
+             "BIGINT": "unhex(lpad(hex(`_w_{0}`), 16, '0'))", "DOUBLE": "unhex(lpad(hex(`_w_{0}`), 16, '0'))",
+             "INT": "unhex(lpad(hex(`_q_{0}` & 4294967295L), 8, '0'))", "FLOAT": "unhex(lpad(hex(`_q_{0}` & 4294967295L), 8, '0'))"}
+    steps.append(tuple(f"{final[t].format(n)} AS `{prefix}{n}`" for n, t in columns))
+    return tuple(steps)
+
+
+def encode_columns(df: DataFrame, columns: list[tuple[str, str]], out_prefix: str = "_v_",
+                   keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns (default: all) and ``<out_prefix><name>``, the cell bytes of each ``(name, type)``.
 
     ``type`` is BIGINT, INT, DOUBLE, FLOAT, STRING or DATE.  NULL stays NULL.
-    ``keep`` lists the other columns to carry along (default: all of ``df``).
     """
-    carry = [c for c in (keep if keep is not None else df.columns)]
-    floats = [(n, t) for n, t in columns if t in ("DOUBLE", "FLOAT")]
-    ints = [(n, t) for n, t in columns if t in ("BIGINT", "INT", "DOUBLE", "FLOAT")]
-    others = [(n, t) for n, t in columns if t in ("STRING", "DATE")]
-    src = {n: F.col(n) for n, _ in columns}
-
-    names_f = [n for n, _ in floats]
-    state: list[str] = []
-
-    def step(frame, exprs: dict[str, Column], drop: list[str]):
-        keep_state = [s for s in state if s not in drop]
-        out = frame.select(*carry, *[F.col(n) for n, _ in columns], *keep_state,
-                           *[e.alias(k) for k, e in exprs.items()])
-        state[:] = keep_state + list(exprs)
-        return out
-
-    cur = df.select(*carry, *[F.col(n) for n, _ in columns])
-    if floats:
-        cur = step(cur, {f"_x_{n}": (src[n].cast("float") if t == "FLOAT" else src[n]).cast("double")
-                         for n, t in floats}, [])
-        cur = step(cur, {**{f"_a_{n}": F.abs(F.col(f"_x_{n}")) for n in names_f},
-                         **{f"_s_{n}": _negative(F.col(f"_x_{n}")) & ~F.isnan(F.col(f"_x_{n}")) for n in names_f}},
-                   [f"_x_{n}" for n in names_f])
-        cur = step(cur, {f"_e0_{n}": F.floor(F.log2(F.col(f"_a_{n}"))).try_cast("int") for n in names_f}, [])
-        cur = step(cur, {f"_e_{n}": F.when(F.pow(F.lit(2.0), F.col(f"_e0_{n}")) > F.col(f"_a_{n}"), F.col(f"_e0_{n}") - 1)
-                         .when(F.pow(F.lit(2.0), F.col(f"_e0_{n}") + 1) <= F.col(f"_a_{n}"), F.col(f"_e0_{n}") + 1)
-                         .otherwise(F.col(f"_e0_{n}")) for n in names_f}, [f"_e0_{n}" for n in names_f])
-        exprs = {}
-        for n, t in floats:
-            mant_bits, bias, nan_bits = (52, 1023, 0x7FF8000000000000) if t == "DOUBLE" else (23, 127, 0x7FC00000)
-            a, e = F.col(f"_a_{n}"), F.col(f"_e_{n}")
-            scale = bias - 1 + mant_bits
-            normal = (e + bias).cast("long") * F.lit(1 << mant_bits) + (
-                (a / F.pow(F.lit(2.0), e) - 1.0) * float(1 << mant_bits)).cast("long")
-            subnormal = (a * F.lit(2.0 ** (scale // 2)) * F.lit(2.0 ** (scale - scale // 2))).cast("long")
-            mag = (F.when(a == 0, F.lit(0)).when(F.isnan(a), F.lit(nan_bits))
-                   .when(a == float("inf"), F.lit((2 * bias + 1) << mant_bits))
-                   .when(a < 2.0 ** (1 - bias), subnormal).otherwise(normal).cast("long"))
-            exprs[f"_m_{n}"] = mag
-        cur = step(cur, exprs, [f"_e_{n}" for n in names_f])
-        cur = step(cur, {f"_b_{n}": F.when(F.col(f"_s_{n}"), F.col(f"_m_{n}") + (F.lit(LONG_MIN) if t == "DOUBLE" else F.lit(1 << 31)))
-                         .otherwise(F.col(f"_m_{n}")) for n, t in floats},
-                   [f"_{p}_{n}" for n in names_f for p in ("a", "s", "m")])
-    bits = {n: (F.col(f"_b_{n}") if t in ("DOUBLE", "FLOAT") else src[n].cast("long")) for n, t in ints}
-    wide = [n for n, t in ints if t in ("BIGINT", "DOUBLE")]
-    narrow = [n for n, t in ints if t in ("INT", "FLOAT")]
-    if ints:
-        cur = step(cur, {**{f"_r_{n}": _reverse8(bits[n], 0) for n in wide},
-                         **{f"_r_{n}": _reverse4(bits[n]) for n in narrow}}, [])
-        if wide:
-            cur = step(cur, {f"_q_{n}": _reverse8(F.col(f"_r_{n}"), 1) for n in wide}, [f"_r_{n}" for n in wide])
-            cur = step(cur, {f"_r_{n}": _reverse8(F.col(f"_q_{n}"), 2) for n in wide}, [f"_q_{n}" for n in wide])
-    final = {}
-    for n, t in columns:
-        if t in ("BIGINT", "DOUBLE"):
-            final[out_prefix + n] = F.unhex(F.lpad(F.hex(F.col(f"_r_{n}")), 16, "0"))
-        elif t in ("INT", "FLOAT"):
-            final[out_prefix + n] = F.unhex(F.lpad(F.hex(F.col(f"_r_{n}")), 8, "0"))
-        elif t == "STRING":
-            final[out_prefix + n] = text_bytes(src[n])
-        else:
-            final[out_prefix + n] = date_bytes(src[n])
-    return cur.select(*carry, *[e.alias(k) for k, e in final.items()])
+    carry = [f"`{c}`" for c in (df.columns if keep is None else keep)]
+    held = [f"`_keep_{i}`" for i in range(len(carry))]
+    # Renamed first, so that an encoded column can also be kept.
+    steps = [[*[f"{c} AS {h}" for c, h in zip(carry, held, strict=True)], *[f"`{n}` AS `_in_{n}`" for n, _ in columns]]]
+    steps += [[*held, *e] for e in _encoding_steps(tuple((f"_in_{n}", t) for n, t in columns), out_prefix)]
+    steps.append([*[f"{h} AS {c}" for c, h in zip(carry, held, strict=True)],
+                  *[f"`{out_prefix}_in_{n}` AS `{out_prefix}{n}`" for n, _ in columns]])
+    query = "{source}"
+    for expressions in steps:
+        query = f"(SELECT {', '.join(expressions)} FROM {query})"
+    return df.sparkSession.sql(query, source=df)

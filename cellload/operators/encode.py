@@ -7,54 +7,20 @@ text to store instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ..functions import codec
-from ..spec import Column as Col
 from ..spec import TableSpec
 
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value")
 
-ENCODERS = {
-    "BIGINT": codec.long_bytes,
-    "INT": codec.int_bytes,
-    "DOUBLE": codec.double_bytes,
-    "FLOAT": codec.float_bytes,
-    "STRING": codec.text_bytes,
-    "DATE": codec.date_bytes,
-}
 
-
-def encode_value(value: Column, col: Col, spec: TableSpec) -> Column:
-    encoded = ENCODERS[col.type](value)
-    text = spec.null_text_of(col.name)
-    fallback = F.lit(bytearray(text.encode("utf-8"))) if text is not None else codec.empty_bytes()
-    return F.coalesce(encoded, fallback)
-
-
-def to_cells(typed: DataFrame, spec: TableSpec, extra: tuple[str, ...] = ()) -> DataFrame:
+def to_cells(typed: DataFrame, spec: TableSpec) -> DataFrame:
     """Explode each typed row (with ``row_key``) into its cells."""
     stored = spec.cell_columns
-    carry = ["row_key", *extra]
     encoded = codec.encode_columns(
-        typed.select(*carry, *[c.name for c in stored]),
-        [(c.name, c.type) for c in stored],
-        keep=carry,
-    )
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(c.family).alias("family"),
-                F.lit(c.name).alias("qualifier"),
-                F.coalesce(F.col("_v_" + c.name), _null_value(c, spec)).alias("value"),
-            )
-            for c in stored
-        ]
-    )
-    return encoded.select(*carry, F.inline(cells)).select(*CELL_COLUMNS, *extra)
-
-
-def _null_value(col: Col, spec: TableSpec) -> Column:
-    text = spec.null_text_of(col.name)
-    return F.lit(bytearray(text.encode("utf-8"))) if text is not None else codec.empty_bytes()
+        typed.select("row_key", *[c.name for c in stored]), [(c.name, c.type) for c in stored], keep=["row_key"])
+    cells = ", ".join(
+        f"struct('{c.family}' AS family, '{c.name}' AS qualifier, coalesce(`_v_{c.name}`,"
+        f" X'{(spec.null_text_of(c.name) or '').encode().hex()}') AS value)" for c in stored)
+    return encoded.selectExpr("row_key", f"inline(array({cells}))")

@@ -35,7 +35,7 @@ def shard_offsets(stats: DataFrame) -> DataFrame:
     """Per shard: its first position and line number, and whether it has no gaps.
 
     The frame is cached and filled, so Spark knows its size when it chooses
-    how to join it.
+    how to join it; the caller releases it.
     """
     shards = stats.groupBy("shard").agg(
         F.sum("_n").alias("_total"), F.min("_lo").alias("_first"), F.max("_hi").alias("_last"))

@@ -17,22 +17,3 @@ def collapse_last_write(df: DataFrame, key: str, order: str, keep: tuple[str, ..
     """Per ``key``, the ``keep`` columns of the row with the largest ``order``."""
     agg = [F.max_by(F.col(c), F.col(order)).alias(c) for c in keep]
     return df.groupBy(key).agg(*agg, F.max(order).alias(order))
-
-
-def newest_versions(cells: DataFrame, key: tuple[str, ...] = CELL_KEY, order: str = "ts") -> DataFrame:
-    """Per cell, ``value`` and ``order`` of its newest version."""
-    return cells.groupBy(*key).agg(
-        F.max_by("value", order).alias("value"), F.max(order).alias(order)
-    )
-
-
-def upsert_cells(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Incoming cells replace equal cells; every other existing cell survives.
-
-    Both sides: ``row_key, family, qualifier, value``.  A zero-length incoming
-    value is a real value and replaces a non-empty one.
-    """
-    tagged = existing.select(*CELL_KEY, "value", F.lit(0).alias("_side")).unionByName(
-        incoming.select(*CELL_KEY, "value", F.lit(1).alias("_side"))
-    )
-    return tagged.groupBy(*CELL_KEY).agg(F.max_by("value", "_side").alias("value"))

@@ -4,7 +4,8 @@ A line splits on every ``|`` (empty leading and trailing fields kept, quotes
 are data).  Field i is typed by the spec's column i:
 
 * integers (BIGINT, INT): empty -> 0 (or NULL for keep-null columns),
-  otherwise the integer; text that does not parse or overflows is bad;
+  otherwise the integer; text that does not parse or overflows is bad, and so is
+  empty text where the spec is strict;
 * DOUBLE: empty -> 0.0, otherwise the number; FLOAT is parsed as a double
   and then narrowed, so it rounds exactly like a double-to-single cast;
 * STRING: empty -> NULL, anything else is kept as is (whitespace included);
@@ -28,8 +29,6 @@ REASON = "_reason"
 BAD_COLUMN = "_bad_column"
 POS = "_pos"
 
-SPARK_TYPE = {"BIGINT": "long", "INT": "int", "DOUBLE": "double", "FLOAT": "float"}
-
 
 def split_fields(line: Column, sep: str = "|") -> Column:
     """All fields of a line; ``limit=-1`` keeps trailing empty fields."""
@@ -45,63 +44,60 @@ def raw_field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
-def parse_number(raw: Column, col: Col) -> Column:
-    """The number a non-empty field holds, or NULL if it does not parse."""
-    if col.type in ("DOUBLE", "FLOAT"):
-        v = raw.try_cast("double")
-        return v.cast("float") if col.type == "FLOAT" else v
-    return raw.try_cast(SPARK_TYPE[col.type])
-
-
-def typed_value(raw: Column, col: Col, spec: TableSpec) -> Column:
-    """Field value after the load's conversions (no validation)."""
-    if col.numeric:
-        if col.name in spec.keep_null:
-            zero = F.lit(None).cast(SPARK_TYPE[col.type])
-        elif col.type in ("DOUBLE", "FLOAT"):
-            zero = F.lit(0.0).cast(SPARK_TYPE[col.type])
-        else:
-            zero = F.lit(0).cast(SPARK_TYPE[col.type])
-        return F.when(raw == "", zero).otherwise(parse_number(raw, col))
-    if col.type == "DATE":
-        return F.when(raw != "", F.try_to_date(raw, "yyyy-MM-dd"))
-    return F.nullif(raw, F.lit(""))
+# The rules for fields are SQL text: a wide table has hundreds of these
+# expressions, and text is parsed in one call where column objects take a call for
+# every operator.
+
+def _raw(i: int) -> str:
+    return f"get({FIELDS}, {i})"
 
 
-def column_problem(raw: Column, col: Col) -> tuple[str, Column] | None:
-    """(reason, condition) under which this field makes its line bad."""
-    if col.numeric:
-        return "bad_number", (raw != "") & parse_number(raw, col).isNull()
+def _parsed(i: int, col: Col) -> str:
+    """The number or date that a field holds, NULL if it holds none."""
     if col.type == "DATE":
-        return "bad_date", (raw != "") & F.try_to_date(raw, "yyyy-MM-dd").isNull()
-    if not col.nullable:
-        return "required_empty", raw == ""
-    return None
+        return f"try_to_date({_raw(i)}, 'yyyy-MM-dd')"
+    if col.type == "FLOAT":
+        return f"CAST(try_cast({_raw(i)} AS DOUBLE) AS FLOAT)"
+    return f"try_cast({_raw(i)} AS {col.type})"
+
+
+def typed_value(i: int, spec: TableSpec) -> str:
+    """Field i after the load's conversions (no validation), named after its column."""
+    col = spec.columns[i]
+    if col.type == "STRING":
+        value = f"nullif({_raw(i)}, '')"
+    else:
+        empty = f"CAST(0 AS {col.type})" if col.numeric and col.name not in spec.keep_null else "NULL"
+        value = f"CASE WHEN {_raw(i)} = '' THEN {empty} ELSE {_parsed(i, col)} END"
+    return f"{value} AS `{col.name}`"
+
+
+def field_problem(i: int, spec: TableSpec) -> tuple[str, str] | None:
+    """(reason, condition) under which field i makes its line bad."""
+    col = spec.columns[i]
+    if spec.strict and col.type in ("BIGINT", "INT"):
+        return "bad_number", f"{_parsed(i, col)} IS NULL"
+    if col.type != "STRING":
+        return "bad_number" if col.numeric else "bad_date", f"{_raw(i)} <> '' AND {_parsed(i, col)} IS NULL"
+    return None if col.nullable else ("required_empty", f"{_raw(i)} = ''")
+
+
+def problem_flags(spec: TableSpec) -> dict[str, tuple[str, str, str]]:
+    """Per checked column: flag name -> (reason, column name, condition)."""
+    found = {i: field_problem(i, spec) for i in range(spec.n_fields)}
+    return {f"_p{i}": (p[0], spec.columns[i].name, p[1]) for i, p in found.items() if p}
 
 
-def problem_flags(fields: Column, spec: TableSpec) -> dict[str, tuple[str, str, Column]]:
-    """Per checked column: flag name -> (reason, column name, condition)."""
-    flags = {}
-    for i, col in enumerate(spec.columns):
-        p = column_problem(raw_field(fields, i), col)
-        if p is not None:
-            flags[f"_p{i}"] = (p[0], col.name, p[1])
-    return flags
-
-
-def problems(flags: dict[str, tuple[str, str, Column]], n_fields: int, field_count: Column) -> tuple[Column, Column]:
-    """(reason, first bad column) from named flag columns; NULL when good."""
-    wrong_count = field_count != n_fields
-    reason = F.when(wrong_count, F.lit("field_count"))
-    column = F.when(wrong_count, F.lit(None).cast("string"))
+def problems(spec: TableSpec) -> tuple[str, str]:
+    """(reason, first bad column) from the flag columns and ``_nf``; NULL when good."""
+    reason, column = f"WHEN _nf <> {spec.n_fields} THEN 'field_count'", f"WHEN _nf <> {spec.n_fields} THEN NULL"
+    flags = problem_flags(spec)
     for r in ("bad_number", "bad_date", "required_empty"):
-        names = [(k, c) for k, (rr, c, _) in flags.items() if rr == r]
-        if not names:
-            continue
-        any_bad = F.greatest(*[F.col(k) for k, _ in names]) if len(names) > 1 else F.col(names[0][0])
-        reason = reason.when(any_bad, F.lit(r))
-        column = column.when(any_bad, F.coalesce(*[F.when(F.col(k), F.lit(c)) for k, c in names]))
-    return reason, column
+        names = {k: c for k, (kind, c, _) in flags.items() if kind == r}
+        if names:
+            reason += f" WHEN {' OR '.join(names)} THEN '{r}'"
+            column += "".join(f" WHEN {k} THEN '{c}'" for k, c in names.items())
+    return f"CASE {reason} END", f"CASE {column} END"
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -112,18 +108,12 @@ def parse_lines(lines: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -
     then the reason, so no field is parsed twice.
     """
     staged = lines.select("shard", "line_no", "line", split_fields(F.col("line")).alias(FIELDS))
-    fields = F.col(FIELDS)
-    flags = problem_flags(fields, spec)
-    typed = [
-        typed_value(raw_field(fields, spec.columns.index(spec.column(c))), spec.column(c), spec).alias(c)
-        for c in keep
-    ]
-    flagged = staged.select(
-        "shard", "line_no", "line", F.size(fields).alias("_nf"),
-        *[cond.alias(k) for k, (_, _, cond) in flags.items()],
-        *typed,
+    flagged = staged.selectExpr(
+        "shard", "line_no", "line", f"size({FIELDS}) AS _nf",
+        *[f"{condition} AS {k}" for k, (_, _, condition) in problem_flags(spec).items()],
+        *[typed_value(spec.columns.index(spec.column(c)), spec) for c in keep],
     )
-    reason, column = problems(flags, spec.n_fields, F.col("_nf"))
+    reason, column = map(F.expr, problems(spec))
     # Tying the reason to the task id (always >= 0) makes it non-deterministic,
     # which keeps the optimiser from pushing filters on it below this step;
     # pushed down, a filter would split the line once per checked field.
@@ -141,12 +131,8 @@ def parse_lines(lines: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -
 
 def type_lines(lines: DataFrame, spec: TableSpec, extra: tuple[str, ...] = ()) -> DataFrame:
     """Good lines → one typed column per spec column, plus ``extra`` columns."""
-    fields = F.col(FIELDS)
     staged = lines.select(*extra, split_fields(F.col("line")).alias(FIELDS))
-    return staged.select(
-        *extra,
-        *[typed_value(raw_field(fields, i), c, spec).alias(c.name) for i, c in enumerate(spec.columns)],
-    )
+    return staged.selectExpr(*extra, *[typed_value(i, spec) for i in range(spec.n_fields)])
 
 
 def fail_on_bad_lines(parsed: DataFrame, table: str) -> DataFrame:

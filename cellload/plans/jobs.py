@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.encode import CELL_COLUMNS
-from ..operators.parse import BAD_COLUMN, REASON, parse_lines
-from ..sinks.cell_store import CellStore, new_load_name
+from ..operators.parse import REASON, parse_lines
+from ..sinks.cell_store import CellStore
 from ..sources.line_tables import read_stem_lines, read_table
-from ..tables import LOAD_ORDER, SPECS, position_keyed, spec
-from .load import LoadResult, cells_of, column_keyed_cells, load_lines, load_table, missing_families
-from .store_jobs import CELL, newest, prior_cells
+from ..sources.text_shards import scan_shard_range, shard_numbers
+from ..spec import TableSpec
+from ..tables import LOAD_ORDER, SPECS, spec
+from .load import LoadResult, cells_of, column_keyed_cells, load_lines, load_table, missing_families, stem_lines
+from .store_jobs import newest, prior_cells
 
 UNLOADED = ("household_demographics", "web_returns")
 
@@ -38,33 +41,71 @@ def create_cell_tables(spark: SparkSession, root: str, store: CellStore | None =
 REPORT_COLUMNS = ("tbl", "status", "lines_read", "rows_overwritten", "cells_written")
 
 
-def load_all_tables(spark: SparkSession, root: str, store: CellStore | None = None,
-                    parallel: int = 4) -> DataFrame:
-    """Create the tables, then run all 21 loads independently; one report row each.
+def run_loads(specs: Iterable[TableSpec], lines_of: Callable[[TableSpec], DataFrame], store: CellStore,
+              parallel: int = 4) -> list[LoadResult]:
+    """Load tables independently, as concurrent Spark jobs.
 
-    Loads run as concurrent Spark jobs; a failing load writes nothing and
-    does not stop the others.
+    A failing load writes nothing that readers see and doesn't stop the others.
     """
-    store = store or CellStore.fresh(spark)
-    store.create_tables(family_declarations(spark, root))
-
-    def run(name):
-        s = spec(name)
+    def run(s: TableSpec) -> LoadResult:
         try:
-            lines = read_stem_lines(spark, root, s.stem, s.shards)
-            return load_lines(lines, s, store, raise_on_bad=False, record=False)
+            return load_lines(lines_of(s), s, store, raise_on_bad=False)
         except Exception as e:  # one table's trouble must not stop the others
-            return LoadResult(s.name, new_load_name(s.name), "failed", None, None, None, str(e), store)
+            store.add_report(store.begin(s.name), "failed", None, None, None)
+            return LoadResult(s.name, "failed", error=str(e), store=store)
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        results = list(pool.map(run, LOAD_ORDER))
-    store.append_reports([r.report_row() for r in results])
+        return list(pool.map(run, specs))
+
+
+def load_all_tables(spark: SparkSession, root: str, store: CellStore | None = None) -> DataFrame:
+    """Create the tables, then run all 21 loads; one report row each."""
+    store = store or CellStore.fresh(spark)
+    store.create_tables(family_declarations(spark, root))
+    results = run_loads(SPECS.values(), lambda s: stem_lines(spark, root, s), store)
     rows = [(r.table, r.status, r.lines_read, r.rows_overwritten, r.cells_written) for r in results]
     return spark.createDataFrame(
         rows, "tbl string, status string, lines_read bigint, rows_overwritten bigint, cells_written bigint"
     )
 
 
+def load_text_shards(spark: SparkSession, root: str, store: CellStore | None = None) -> DataFrame:
+    """Load all 21 tables from raw text files ``<root>/<stem>/<stem>_NN.dat``.
+
+    Tables with a fixed shard list need just those files, the others take every shard there is.
+    Returns the cells of all tables that loaded, with the table as ``tbl``.
+    """
+    store = store or CellStore.fresh(spark)
+    for s in SPECS.values():
+        store.create_table(s.name, s.families)
+
+    def lines(s: TableSpec) -> DataFrame:
+        return scan_shard_range(spark, root, s.stem, s.shards or shard_numbers(spark, root, s.stem))
+
+    loaded = [r.table for r in run_loads(SPECS.values(), lines, store) if r.status == "loaded"]
+    frames = [cells_of(store, t).select(F.lit(t).alias("tbl"), "*") for t in loaded]
+    nothing = spark.createDataFrame([], "tbl string, row_key string, family string, qualifier string, value binary")
+    return reduce(DataFrame.unionByName, frames, nothing)
+
+
+def strict_load_all_tables(spark: SparkSession, root: str, store: CellStore | None = None) -> DataFrame:
+    """Run all 21 loads with every integer field required, so that no key or count is invented.
+
+    Returns ``tbl, status, bad_lines, cells_written``.
+    """
+    store = store or CellStore.fresh(spark)
+    specs = [replace(s, strict=True) for s in SPECS.values()]
+    for s in specs:
+        store.create_table(s.name, s.families)
+    results = run_loads(specs, lambda s: stem_lines(spark, root, s), store)
+    failed = [s for s, r in zip(specs, results, strict=True) if r.status == "failed"]
+    counts = [parse_lines(stem_lines(spark, root, s), s).agg(F.count(REASON).alias("n")).select(F.lit(s.name).alias("tbl"), "n")
+              for s in failed]
+    bad = {r.tbl: r.n for r in reduce(DataFrame.unionByName, counts).collect()} if counts else {}
+    rows = [(r.table, r.status, bad.get(r.table, 0), r.cells_written) for r in results]
+    return spark.createDataFrame(rows, "tbl string, status string, bad_lines bigint, cells_written bigint")
+
+
 def load_report(spark: SparkSession, root: str, store: CellStore | None = None) -> DataFrame:
     """Run all loads, then read the reports that the store keeps of them."""
     store = store or CellStore.fresh(spark)
@@ -76,9 +117,8 @@ def visible_row_counts(spark: SparkSession, root: str, store: CellStore | None =
     """Run all loads, then count the distinct row keys in every table of the store."""
     store = store or CellStore.fresh(spark)
     load_all_tables(spark, root, store)
-    tables = sorted(r.tbl for r in store.declared().select("tbl").distinct().collect())
     counts = [store.versions(t).agg(F.count_distinct("row_key").alias("visible_rows")).select(F.lit(t).alias("tbl"), "visible_rows")
-              for t in tables]
+              for t in store.tables()]
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -89,13 +129,8 @@ def load_into_declared_tables(spark: SparkSession, root: str, store: CellStore |
     """
     store = store or CellStore.fresh(spark)
     store.create_tables(read_table(spark, root, "family_decl"))
-    missing = [(n, ",".join(missing_families(store, spec(n))) or None) for n in LOAD_ORDER]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        results = list(pool.map(lambda n: load_lines(
-            read_stem_lines(spark, root, spec(n).stem, spec(n).shards), spec(n), store,
-            raise_on_bad=False, record=False), LOAD_ORDER))
-    store.append_reports([r.report_row() for r in results])
-    rows = [(n, r.status, m, r.cells_written) for (n, m), r in zip(missing, results, strict=True)]
+    results = run_loads(SPECS.values(), lambda s: stem_lines(spark, root, s), store)
+    rows = [(r.table, r.status, ",".join(missing_families(store, spec(r.table))) or None, r.cells_written) for r in results]
     return spark.createDataFrame(rows, "tbl string, status string, missing_families string, cells_written bigint")
 
 
@@ -103,22 +138,23 @@ def quarantine_bad_lines(spark: SparkSession, root: str, store: CellStore | None
     """Load the valid review lines; set malformed ones aside with a reason.
 
     Valid lines load as product_reviews loads lines (last valid line per key
-    wins); bad lines are written to the store's quarantine folder.  Returns
-    the quarantined lines.
+    wins); bad lines are written to the store's quarantine folder, and the load's report
+    counts both.  Returns the quarantined lines.
     """
     store = store or CellStore.fresh(spark)
     s = spec("product_reviews")
-    lines = read_stem_lines(spark, root, s.stem, s.shards)
+    store.create_table(s.name, s.families)
+    lines = stem_lines(spark, root, s)
     parsed = parse_lines(lines, s)
-    bad = parsed.where(F.col(REASON).isNotNull()).select(
-        "shard", "line_no", "line", F.col(REASON).alias("reason")
-    )
-    path = f"{store.root}/quarantine/{s.name}"
-    bad.write.mode("overwrite").parquet(path)
-    store.create_tables(spark.createDataFrame([(s.name, f) for f in s.families], "tbl string, family string"))
-    cells = column_keyed_cells(lines, s, validate=False)
-    store.write_cells(cells, s.name, new_load_name(s.name))
-    return spark.read.parquet(path)
+    run = store.begin(s.name)
+    path = f"{store.root}/quarantine/{s.name}/{run.number}"
+    parsed.where(F.col(REASON).isNotNull()).select("shard", "line_no", "line", F.col(REASON).alias("reason")).write.parquet(path)
+    store.write_part(run, column_keyed_cells(lines, s, validate=False))
+    store.finish(run)
+    bad = spark.read.schema("shard int, line_no int, line string, reason string").parquet(path)
+    n_lines, n_bad, n_cells = lines.count(), bad.count(), store.cells_in([run]).count()
+    store.add_report(run, "loaded", n_lines, n_lines - n_bad - n_cells // len(s.cell_columns), n_cells, n_bad)
+    return bad
 
 
 def check_families(spark: SparkSession, root: str) -> DataFrame:
@@ -149,9 +185,8 @@ def check_families(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seed_from_prior(spark: SparkSession, root: str, store: CellStore, table: str) -> None:
-    """Import the store's earlier cells of ``table`` (all versions, repeats once)."""
-    v = prior_cells(spark, root).where(F.col("tbl") == table).dropDuplicates([*CELL, "ts"])
-    store.write_versions(v.select("row_key", "family", "qualifier", "value", "ts"), table, "prior")
+    """Import the store's earlier cells of ``table`` at their newest versions."""
+    store.write_cells(newest(prior_cells(spark, root).where(F.col("tbl") == table)), table, "prior")
 
 
 def upsert_cells(spark: SparkSession, root: str, store: CellStore | None = None) -> DataFrame:
@@ -182,40 +217,24 @@ def diff_against_store(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _split_shards(spark: SparkSession, root: str, stem: str) -> tuple[list[int], list[int]]:
-    """Distinct shard numbers of a stem, sorted, split into first ceil(n/2) and the rest."""
-    shards = sorted(
-        r.shard for r in read_stem_lines(spark, root, stem).select("shard").distinct().collect()
-    )
-    half = math.ceil(len(shards) / 2)
-    return shards[:half], shards[half:]
+def load_in_two_runs(spark: SparkSession, root: str, table: str, store: CellStore) -> DataFrame:
+    """Load the lower half of a stem's shards, then the rest; returns the table's cells."""
+    s = spec(table)
+    store.create_table(s.name, s.families)
+    lines = stem_lines(spark, root, s)
+    shards = lines.select("shard").distinct()
+    lower = shards.orderBy("shard").limit(math.ceil(shards.count() / 2)).agg(F.max("shard")).first()[0]
+    if lower is not None:
+        load_lines(lines.where(F.col("shard") <= lower), s, store)
+        load_lines(lines.where(F.col("shard") > lower), s, store)
+    return cells_of(store, s.name)
 
 
 def incremental_load_store_sales(spark: SparkSession, root: str, store: CellStore | None = None) -> DataFrame:
     """store_sales in two runs (lower shards first), the second without truncation."""
-    store = store or CellStore.fresh(spark)
-    s = spec("store_sales")
-    first, rest = _split_shards(spark, root, s.stem)
-    store.create_tables(spark.createDataFrame([(s.name, f) for f in s.families], "tbl string, family string"))
-    for part in (first, rest):
-        if part:
-            load_lines(read_stem_lines(spark, root, s.stem, tuple(part)), s, store)
-    return cells_of(store, s.name)
+    return load_in_two_runs(spark, root, "store_sales", store or CellStore.fresh(spark))
 
 
 def reload_position_keyed_table(spark: SparkSession, root: str, store: CellStore | None = None) -> DataFrame:
     """inventory in two runs; run 2 numbers its lines from 0 again and overwrites."""
-    store = store or CellStore.fresh(spark)
-    s = spec("inventory")
-    first, rest = _split_shards(spark, root, s.stem)
-    store.create_tables(spark.createDataFrame([(s.name, f) for f in s.families], "tbl string, family string"))
-    for part in (first, rest):
-        if part:
-            load_lines(read_stem_lines(spark, root, s.stem, tuple(part)), s, store)
-    return cells_of(store, s.name)
-
-
-def resume_load(spark: SparkSession, root: str, store: CellStore, load: str, table: str = "store_sales"):
-    """(Re)run a named load.  Whatever an interrupted attempt under the same
-    name left is replaced; cells of every other load stay untouched."""
-    return load_table(spark, root, spec(table), store, load=load)
+    return load_in_two_runs(spark, root, "inventory", store or CellStore.fresh(spark))

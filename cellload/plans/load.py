@@ -21,13 +21,18 @@ Position-keyed tables:
 The first pass validates every line and counts lines per block of line
 numbers; the second numbers the lines and writes.  Both passes are plain
 scans; lines are not shuffled unless line numbers have gaps.
+
+A load may be written in parts.  The keyed lines are then kept first, and each
+part is recorded once it is whole, so a restart goes on where the load stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keys import binary_key
@@ -35,7 +40,7 @@ from ..operators.encode import CELL_COLUMNS, to_cells
 from ..operators.keys import attach_ordinal, block_stats, shard_offsets
 from ..operators.merge import collapse_last_write
 from ..operators.parse import BAD_COLUMN, POS, REASON, fail_on_bad_lines, parse_lines, type_lines
-from ..sinks.cell_store import CellStore, new_load_name
+from ..sinks.cell_store import CellStore
 from ..sources.line_tables import read_stem_lines
 from ..spec import TableSpec
 
@@ -49,76 +54,72 @@ class LoadError(RuntimeError):
 @dataclass
 class LoadResult:
     table: str
-    load: str
     status: str
-    lines_read: int | None
-    rows_overwritten: int | None
-    cells_written: int | None
+    lines_read: int | None = None
+    rows_overwritten: int | None = None
+    cells_written: int | None = None
     error: str | None = None
     store: CellStore | None = field(default=None, repr=False)
 
-    def report_row(self) -> tuple:
-        return (self.table, self.load, self.status, self.lines_read,
-                self.rows_overwritten, self.cells_written)
-
 
 def stem_lines(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     return read_stem_lines(spark, root, spec.stem, spec.shards)
 
 
-def column_keyed_cells(lines: DataFrame, spec: TableSpec,
-                       lines_seen: Observation | None = None,
-                       rows_kept: Observation | None = None,
-                       validate: bool = True) -> DataFrame:
-    """Cells of a column-keyed load (lazy).  Raises at run time on a bad line.
+def last_lines(lines: DataFrame, spec: TableSpec, validate: bool = True) -> DataFrame:
+    """``row_key, line``: the last line of each key of a column-keyed table (lazy).
 
-    With ``validate=False`` bad lines are dropped instead (for dry runs that
-    only measure what valid lines would make).
+    Raises at run time on a bad line; with ``validate=False`` bad lines are left out.
     """
     parsed = parse_lines(lines, spec, keep=(spec.key,))
     checked = fail_on_bad_lines(parsed, spec.name) if validate else parsed.where(F.col(REASON).isNull())
-    if lines_seen is not None:
-        checked = checked.observe(lines_seen, F.count(F.lit(1)).alias("lines"))
     keyed = checked.select(binary_key(F.col(spec.key)).alias("row_key"), "line", POS)
-    winners = collapse_last_write(keyed, "row_key", POS, ("line",))
-    if rows_kept is not None:
-        winners = winners.observe(rows_kept, F.count(F.lit(1)).alias("rows"))
-    typed = type_lines(winners, spec, extra=("row_key",))
-    return to_cells(typed, spec)
+    return collapse_last_write(keyed, "row_key", POS, ("line",)).select("row_key", "line")
+
+
+def cells_of_lines(keyed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Cells of valid lines with their row keys."""
+    return to_cells(type_lines(keyed, spec, extra=("row_key",)), spec)
+
+
+def column_keyed_cells(lines: DataFrame, spec: TableSpec, validate: bool = True) -> DataFrame:
+    """Cells of a column-keyed load (lazy); see :func:`last_lines`."""
+    return cells_of_lines(last_lines(lines, spec, validate), spec)
 
 
-def position_keyed_plan(lines: DataFrame, spec: TableSpec, validate: bool = True):
-    """Validate all lines, then return (cells, lines_read).  Raises LoadError."""
+@contextmanager
+def numbered_lines(lines: DataFrame, spec: TableSpec) -> Iterator[DataFrame]:
+    """``row_key, line`` of a position-keyed table, after all lines were checked.
+
+    Raises LoadError on a bad line.  The small frames that number the lines stay cached meanwhile.
+    """
     parsed = parse_lines(lines, spec)
-    if not validate:
-        parsed = parsed.where(F.col(REASON).isNull())
-    stats = block_stats(
-        parsed, (F.sum(F.when(F.col(REASON).isNotNull(), 1).otherwise(0)).alias("_bad"),)
-    ).cache()
-    summary = stats.agg(
-        F.sum("_n").alias("lines"),
-        F.sum("_bad").alias("bad"),
-    ).first()
-    n_lines = int(summary["lines"] or 0)
-    if summary["bad"]:
-        first = (
-            parsed.where(F.col(REASON).isNotNull())
-            .orderBy(POS)
-            .select("shard", "line_no", REASON, BAD_COLUMN)
-            .first()
-        )
+    stats = block_stats(parsed, (F.count_if(F.col(REASON).isNotNull()).alias("_bad"),)).cache()
+    offsets = None
+    try:
+        bad = stats.agg(F.sum("_bad")).first()[0]
+        if bad:
+            first = parsed.where(F.col(REASON).isNotNull()).orderBy(POS).select("shard", "line_no", REASON, BAD_COLUMN).first()
+            where = f" in {first[BAD_COLUMN]}" if first[BAD_COLUMN] else ""
+            raise LoadError(f"{BAD_LINE_MARK}{spec.name}: shard {first['shard']} line {first['line_no']}: "
+                            f"{first[REASON]}{where} ({bad} bad lines)")
+        offsets = shard_offsets(stats)
+        numbered = attach_ordinal(lines.select("shard", "line_no", "line"), stats, offsets)
+        yield numbered.select(binary_key(F.col("_ordinal")).alias("row_key"), "line")
+    finally:
         stats.unpersist()
-        where = f" in {first[BAD_COLUMN]}" if first[BAD_COLUMN] else ""
-        raise LoadError(
-            f"{BAD_LINE_MARK}{spec.name}: shard {first['shard']} line {first['line_no']}: "
-            f"{first[REASON]}{where} ({summary['bad']} bad lines)"
-        )
-    good = parsed.select("shard", "line_no", "line")
-    numbered = attach_ordinal(good, stats, shard_offsets(stats))
-    typed = type_lines(
-        numbered.withColumn("row_key", binary_key(F.col("_ordinal"))), spec, extra=("row_key",)
-    )
-    return to_cells(typed, spec), n_lines, stats
+        if offsets is not None:
+            offsets.unpersist()
+
+
+@contextmanager
+def keyed_lines(lines: DataFrame, spec: TableSpec) -> Iterator[DataFrame]:
+    """``row_key, line`` for every row that the load makes."""
+    if spec.position_keyed:
+        with numbered_lines(lines, spec) as numbered:
+            yield numbered
+    else:
+        yield last_lines(lines, spec)
 
 
 def _bad_line_message(exc: BaseException) -> str | None:
@@ -131,63 +132,53 @@ def _bad_line_message(exc: BaseException) -> str | None:
 
 def missing_families(store: CellStore, spec: TableSpec) -> list[str]:
     """Families the load writes that the store's table wasn't created with, sorted."""
-    declared = {r.family for r in store.declared().where(F.col("tbl") == spec.name).collect()}
-    return [f for f in spec.families if f not in declared]
+    return sorted(set(spec.families) - set(store.families(spec.name)))
 
 
-def load_lines(lines: DataFrame, spec: TableSpec, store: CellStore,
-               load: str | None = None, raise_on_bad: bool = True,
-               record: bool = True) -> LoadResult:
-    """Load a lines frame (``shard, line_no, line``) into ``store``.
+def load_lines(lines: DataFrame, spec: TableSpec, store: CellStore, load: str | None = None,
+               raise_on_bad: bool = True, parts: int = 1) -> LoadResult:
+    """Load a lines frame (``shard, line_no, line``) into ``store`` and report the outcome there.
 
-    ``load`` names the write; re-running with the same name replaces what
-    an earlier, interrupted attempt under that name left behind.  With
-    ``record`` the outcome is appended to the store's load reports.
+    ``load`` names the load.  Starting an unfinished load again under its name
+    goes on with it: with more than one of ``parts``, lines already checked and parts already
+    written are kept.
     """
-    load = load or new_load_name(spec.name)
-    n_cells = len(spec.cell_columns)
+    run = store.begin(spec.name, load)
     try:
         missing = missing_families(store, spec)
         if missing:
             raise LoadError(f"{spec.name} has no column family {', '.join(missing)}")
-        if spec.position_keyed:
-            cells, n_lines, stats = position_keyed_plan(lines, spec)
-            try:
-                store.write_cells(cells, spec.name, load)
-            finally:
-                stats.unpersist()
-            result = LoadResult(spec.name, load, "loaded", n_lines, 0, n_lines * n_cells, store=store)
+        if parts == 1 and run.staged is None:
+            with keyed_lines(lines, spec) as keyed:
+                store.write_part(run, cells_of_lines(keyed, spec))
         else:
-            seen, kept = Observation(), Observation()
-            cells = column_keyed_cells(lines, spec, seen, kept)
-            store.write_cells(cells, spec.name, load)
-            n_lines = int(seen.get.get("lines", 0) or 0)
-            n_rows = int(kept.get.get("rows", 0) or 0)
-            result = LoadResult(spec.name, load, "loaded", n_lines, n_lines - n_rows,
-                                n_rows * n_cells, store=store)
-    except LoadError as e:
-        result = LoadResult(spec.name, load, "failed", None, None, None, str(e), store)
-    except Exception as e:  # a bad line raised inside a Spark task
-        msg = _bad_line_message(e)
-        if msg is None:
+            if run.staged is None:
+                with keyed_lines(lines, spec) as keyed:
+                    store.stage(run, keyed, parts)
+            path, parts = run.staged
+            staged = store.spark.read.schema("row_key string, line string, part int").parquet(path)
+            for part in set(range(parts)) - set(run.parts):
+                store.write_part(run, cells_of_lines(staged.where(F.col("part") == part), spec), part)
+        store.finish(run)
+        # Counted in what was written, as tasks that ran twice would count twice.
+        n_lines, n_cells = lines.count(), store.cells_in([run]).count()
+        result = LoadResult(spec.name, "loaded", n_lines, n_lines - n_cells // len(spec.cell_columns), n_cells, store=store)
+    except Exception as e:
+        message = str(e) if isinstance(e, LoadError) else _bad_line_message(e)
+        if message is None:
             raise
-        result = LoadResult(spec.name, load, "failed", None, None, None, msg, store)
-    if result.status == "failed" and result.lines_read is None:
-        result.lines_read = lines.count()
-    if record:
-        store.append_reports([result.report_row()])
+        result = LoadResult(spec.name, "failed", lines.count(), error=message, store=store)
+    store.add_report(run, result.status, result.lines_read, result.rows_overwritten, result.cells_written)
     if result.status == "failed" and raise_on_bad:
         raise LoadError(result.error)
     return result
 
 
 def load_table(spark: SparkSession, root: str, spec: TableSpec, store: CellStore,
-               load: str | None = None, raise_on_bad: bool = True) -> LoadResult:
-    """Load ``spec``'s stem from the line tables under ``root`` into ``store``."""
-    store.create_tables(
-        spark.createDataFrame([(spec.name, f) for f in spec.families], "tbl string, family string")
-    )
-    return load_lines(stem_lines(spark, root, spec), spec, store, load, raise_on_bad)
+               load: str | None = None, raise_on_bad: bool = True, parts: int = 1) -> LoadResult:
+    """Load ``spec``'s stem from the line tables under ``root``, creating its table if it's missing."""
+    store.create_table(spec.name, spec.families)
+    return load_lines(stem_lines(spark, root, spec), spec, store, load, raise_on_bad, parts)
 
 
 def cells_of(store: CellStore, table: str) -> DataFrame:

@@ -2,53 +2,41 @@
 
 Layout under the store root::
 
-    tables/<table>/load=<load name>/part-*.parquet   cells of one load
-    families/part-*.parquet                          declared (tbl, family)
-    reports/part-*.parquet                           one row per finished load
-
-A cell version is ``row_key, family, qualifier, value, ts``.  A load writes
-only its own ``load=`` partition, with dynamic partition overwrite, so
-re-running a load under the same name replaces what an interrupted attempt
-left and never duplicates a cell.  Nothing is ever truncated: readers see,
-per (row_key, family, qualifier), the version with the newest ``ts`` (ties
-broken by load name), exactly like a store that keeps timestamped versions.
+    families/<table>                     the families a table was created with, a line each
+    log/<table>/<number>.load            a load has begun; whoever creates the file owns the number
+    log/<table>/<number>.name.<name>     the load's name
+    log/<table>/<number>.staged.<n>.<try>  its rows are checked and lie in ``staged``, dealt into n parts
+    log/<table>/<number>.part.<k>.<try>  part k is whole, in the folder of that try
+    log/<table>/<number>.done            the load is whole: from now on readers see it
+    tables/<table>/load=<number>/try=<k>-<try>/part-*.parquet
+    staged/<table>/<number>-<try>/part=<k>/part-*.parquet
+    reports/<table>.<number>.<try>       the load's outcome, as JSON
+
+Loads are numbered 1, 2, 3, ... per table as they begin, and each holds a cell
+(``row_key, family, qualifier``) at most once.  Readers see every cell's value from the highest-numbered
+finished load that has it, so neither clocks nor the order in which
+loads finish matter.  Nothing is ever changed or removed: a load that stopped leaves files no reader looks
+at, and starting it again under its name goes on with its missing parts.
+Finishing another load under a name used before replaces the earlier one.
+
+Files are sorted by key, so a key range reads few row groups.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import json
 import re
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators.merge import CELL_KEY
+from .small_files import SmallFiles
 
-VERSION_SCHEMA = T.StructType(
-    [
-        T.StructField("row_key", T.StringType()),
-        T.StructField("family", T.StringType()),
-        T.StructField("qualifier", T.StringType()),
-        T.StructField("value", T.BinaryType()),
-        T.StructField("ts", T.TimestampNTZType()),
-        T.StructField("load", T.StringType()),
-    ]
-)
-FAMILY_SCHEMA = T.StructType(
-    [T.StructField("tbl", T.StringType()), T.StructField("family", T.StringType())]
-)
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("tbl", T.StringType()),
-        T.StructField("load", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("lines_read", T.LongType()),
-        T.StructField("rows_overwritten", T.LongType()),
-        T.StructField("cells_written", T.LongType()),
-    ]
-)
+CELLS = "row_key string, family string, qualifier string, value binary"
+REPORT = "tbl string, load string, status string, lines_read long, rows_overwritten long, cells_written long, lines_quarantined long"
 
 _NAME = re.compile(r"^[A-Za-z0-9_.-]+$")
 
@@ -64,113 +52,162 @@ def default_base(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def new_load_name(table: str) -> str:
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{table}-{stamp}-{uuid.uuid4().hex[:8]}"
+@dataclass
+class Load:
+    """One load of a table.
 
+    ``parts`` maps each finished part to its folder; ``staged`` is the folder of
+    its checked rows and the number of parts they are dealt into.
+    """
 
-def now_ntz() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    table: str
+    number: int
+    name: str = ""
+    parts: dict[int, str] = field(default_factory=dict)
+    staged: tuple[str, int] | None = None
+    done: bool = False
 
 
 class CellStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.files = SmallFiles(spark)
 
     @classmethod
-    def fresh(cls, spark: SparkSession, base: str | None = None) -> "CellStore":
+    def fresh(cls, spark: SparkSession, base: str | None = None) -> CellStore:
         """A new, empty store under ``base`` (default: the warehouse)."""
-        name = f"cellstore-{new_load_name('run')}"
-        return cls(spark, f"{(base or default_base(spark)).rstrip('/')}/{name}")
-
-    # -- paths ---------------------------------------------------------------
-    def table_path(self, table: str) -> str:
-        return f"{self.root}/tables/{_check_name(table)}"
-
-    @property
-    def families_path(self) -> str:
-        return f"{self.root}/families"
-
-    @property
-    def reports_path(self) -> str:
-        return f"{self.root}/reports"
+        return cls(spark, f"{(base or default_base(spark)).rstrip('/')}/cellstore-{uuid.uuid4().hex}")
 
     # -- declarations ----------------------------------------------------------
-    def declared(self) -> DataFrame:
-        """Declared ``(tbl, family)`` pairs, each once."""
-        return self.spark.read.schema(FAMILY_SCHEMA).parquet(self.families_path).distinct()
-
-    def create_tables(self, decl: DataFrame) -> DataFrame:
-        """Create missing tables and declare missing families.
-
-        Existing tables keep their cells; a family already declared is not
-        declared again, so running this twice changes nothing.
-        """
-        decl = decl.select(F.lower("tbl").alias("tbl"), F.lower("family").alias("family")).distinct()
-        self._ensure(self.families_path, FAMILY_SCHEMA)
-        new = decl.join(self.declared(), ["tbl", "family"], "left_anti")
-        new.coalesce(1).write.mode("append").parquet(self.families_path)
-        for row in decl.select("tbl").distinct().collect():
-            self._ensure(self.table_path(row.tbl), VERSION_SCHEMA)
+    def create_table(self, table: str, families: list[str] | tuple[str, ...]) -> None:
+        """Create a table with its column families; one that exists is left as it is."""
+        self.files.create(f"{self.root}/families/{_check_name(table)}", "\n".join(sorted(set(families))))
+
+    def create_tables(self, declared: DataFrame) -> DataFrame:
+        """Create the missing ones of the tables in ``tbl, family`` rows; returns all declarations."""
+        for row in declared.groupBy("tbl").agg(F.collect_set("family").alias("families")).collect():  # one row a table
+            self.create_table(row.tbl, row.families)
         return self.declared()
 
-    def _ensure(self, path: str, schema: T.StructType) -> None:
-        # Appending an empty frame creates the directory and leaves existing
-        # files alone.
-        self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    def families(self, table: str) -> list[str]:
+        """Families that a table was created with, none if it doesn't exist."""
+        return self.files.read(f"{self.root}/families/{table}").split() if table in self.tables() else []
 
-    # -- cells -----------------------------------------------------------------
-    def write_cells(self, cells: DataFrame, table: str, load: str, ts: _dt.datetime | None = None) -> None:
-        """Write one load's cells (``row_key, family, qualifier, value``).
+    def tables(self) -> list[str]:
+        return self.files.names(f"{self.root}/families")
 
-        Only the ``load=<load>`` partition is replaced; other loads' cells stay.
-        """
-        _check_name(load)
-        stamp = ts or now_ntz()
-        out = cells.select(
-            *CELL_KEY,
-            "value",
-            F.lit(stamp).cast("timestamp_ntz").alias("ts"),
-            F.lit(load).alias("load"),
-        ).sortWithinPartitions(*CELL_KEY)
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load")
-            .parquet(self.table_path(table))
-        )
-
-    def write_versions(self, versions: DataFrame, table: str, load: str) -> None:
-        """Write cells that carry their own ``ts`` (for example imported ones)."""
-        _check_name(load)
-        out = versions.select(*CELL_KEY, "value", F.col("ts").cast("timestamp_ntz").alias("ts"),
-                              F.lit(load).alias("load"))
-        (
-            out.sortWithinPartitions(*CELL_KEY, "ts")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load")
-            .parquet(self.table_path(table))
-        )
+    def declared(self) -> DataFrame:
+        """Declared ``(tbl, family)`` pairs, each once."""
+        return self.spark.createDataFrame([(t, f) for t in self.tables() for f in self.families(t)], "tbl string, family string")
+
+    # -- loads -----------------------------------------------------------------
+    def loads(self, table: str) -> list[Load]:
+        """All loads that ever began, by number."""
+        found: dict[int, Load] = {}
+        for entry in self.files.names(f"{self.root}/log/{_check_name(table)}"):
+            number, kind, *rest = entry.split(".", 2)
+            load = found.setdefault(int(number), Load(table, int(number)))
+            if kind == "name":
+                load.name = rest[0]
+            elif kind == "part":
+                part, attempt = rest[0].split(".")
+                load.parts.setdefault(int(part), f"load={load.number}/try={part}-{attempt}")
+            elif kind == "staged":
+                n, attempt = rest[0].split(".")
+                load.staged = f"{self.root}/staged/{table}/{load.number}-{attempt}", int(n)
+            elif kind == "done":
+                load.done = True
+        return [found[n] for n in sorted(found)]
+
+    def _log(self, load: Load, entry: str) -> bool:
+        return self.files.create(f"{self.root}/log/{load.table}/{load.number:012d}.{entry}")
+
+    def begin(self, table: str, name: str | None = None) -> Load:
+        """Begin a load, or go on with the unfinished one of that name."""
+        name = _check_name(name or f"{table}-{uuid.uuid4().hex[:12]}")
+        loads = self.loads(table)
+        for load in loads:
+            if load.name == name and not load.done:
+                return load
+        load = Load(table, loads[-1].number + 1 if loads else 1, name)
+        while not self._log(load, "load"):  # another load took the number
+            load.number += 1
+        self._log(load, f"name.{name}")
+        return load
+
+    def stage(self, load: Load, rows: DataFrame, parts: int) -> None:
+        """Keep checked rows (with ``row_key``), dealt into parts by key, so that a restart needn't make them again."""
+        attempt = uuid.uuid4().hex[:12]
+        load.staged = f"{self.root}/staged/{load.table}/{load.number}-{attempt}", parts
+        rows.withColumn("part", F.pmod(F.hash("row_key"), F.lit(parts))).write.partitionBy("part").parquet(load.staged[0])
+        self._log(load, f"staged.{parts}.{attempt}")
+
+    def write_part(self, load: Load, cells: DataFrame, part: int = 0) -> None:
+        """Write one part of a load's cells; no cell may come twice in a load."""
+        attempt = uuid.uuid4().hex[:12]
+        folder = f"load={load.number}/try={part}-{attempt}"
+        cells.select(*CELL_KEY, "value").sortWithinPartitions(*CELL_KEY).write.parquet(f"{self.root}/tables/{load.table}/{folder}")
+        self._log(load, f"part.{part}.{attempt}")
+        load.parts[part] = folder
+
+    def finish(self, load: Load) -> None:
+        """Show the load to readers."""
+        self._log(load, "done")
+        load.done = True
+
+    def write_cells(self, cells: DataFrame, table: str, name: str | None = None) -> Load:
+        """Write and finish a load of one part."""
+        load = self.begin(table, name)
+        self.write_part(load, cells)
+        self.finish(load)
+        return load
+
+    def cells_in(self, loads: list[Load]) -> DataFrame:
+        """The cells of some loads of one table, with their number as ``load``."""
+        paths = [f"{self.root}/tables/{x.table}/{folder}" for x in loads for folder in x.parts.values()]
+        if not paths:
+            return self.spark.createDataFrame([], f"{CELLS}, load long")
+        table = f"{self.root}/tables/{loads[0].table}"
+        return self.spark.read.schema(f"{CELLS}, load long, try string").option("basePath", table).parquet(*paths).drop("try")
+
+    def finished(self, table: str) -> list[Load]:
+        """Finished loads by number, without those replaced under their name."""
+        return sorted({x.name: x for x in self.loads(table) if x.done}.values(), key=lambda x: x.number)
 
     def versions(self, table: str) -> DataFrame:
-        """Every stored version: ``row_key, family, qualifier, value, ts, load``."""
-        return self.spark.read.schema(VERSION_SCHEMA).parquet(self.table_path(table))
+        """Every version that readers may see: ``row_key, family, qualifier, value, load``."""
+        return self.cells_in(self.finished(table))
 
     def visible(self, table: str) -> DataFrame:
-        """What a reader sees: per cell, the value of its newest version."""
-        return (
-            self.versions(table)
-            .groupBy(*CELL_KEY)
-            .agg(F.max_by("value", F.struct("ts", "load")).alias("value"))
-        )
+        """Per cell, the value from the newest load that has it.
+
+        A table of one load is read as it is.  Otherwise only the later loads are
+        grouped; the first, usually by far the largest, just leaves out their
+        cells, without being shuffled where they are few.
+        """
+        first, *later = self.finished(table) or [None]
+        if first is None:
+            return self.spark.createDataFrame([], CELLS)
+        base = self.cells_in([first]).select(*CELL_KEY, "value")
+        if not later:
+            return base
+        newer = self.cells_in(later).select(*CELL_KEY, "value", "load")
+        if len(later) > 1:
+            newer = newer.groupBy(*CELL_KEY).agg(F.max_by("value", "load").alias("value"))
+        newer = newer.select(*CELL_KEY, "value")
+        return base.join(newer, list(CELL_KEY), "left_anti").unionByName(newer)
 
     # -- reports ---------------------------------------------------------------
-    def append_reports(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.reports_path
-        )
+    def add_report(self, load: Load, status: str, lines_read: int | None, rows_overwritten: int | None,
+                   cells_written: int | None, lines_quarantined: int | None = 0) -> None:
+        """Keep a load's outcome; null counts are unknown."""
+        names = [c.split()[0] for c in REPORT.split(", ")]
+        row = (load.table, load.name, status, lines_read, rows_overwritten, cells_written, lines_quarantined)
+        self.files.create(f"{self.root}/reports/{load.table}.{load.number:012d}.{uuid.uuid4().hex[:12]}", json.dumps(dict(zip(names, row, strict=True))))
 
     def reports(self) -> DataFrame:
-        return self.spark.read.schema(REPORT_SCHEMA).parquet(self.reports_path)
+        """One row for each load with a known outcome."""
+        if not self.files.names(f"{self.root}/reports"):
+            return self.spark.createDataFrame([], REPORT)
+        return self.spark.read.schema(REPORT).json(f"{self.root}/reports")

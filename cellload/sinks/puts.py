@@ -2,11 +2,14 @@
 
 ``put_rows`` sends one put per row (all of its cells) through a client
 opened once per task, in batches of ``batch_size`` puts.  The caller
-supplies ``connect()``, returning an object with ``put_batch(table, rows)``
+supplies ``connect()``, returning an object with ``put_batch(table, rows, version)``
 (rows: a list of ``(row_key, {"family:qualifier": value})``) and
-``close()``; any store client can be adapted to it.  Run it after the
-last-write collapse, so a retried task re-sends the same rows and puts stay
-idempotent.
+``close()``; any store client can be adapted to it.
+
+``version`` is the number of the load.  Clients pass it on as the cells' version (stores
+of this kind call it a timestamp), and the store shows a cell's highest one.  So
+a task that is repeated changes nothing, even long after a newer load has
+written the same cells.
 """
 
 from __future__ import annotations
@@ -27,8 +30,8 @@ def wide_rows(cells: DataFrame) -> DataFrame:
     return cells.groupBy("row_key").agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
 
 
-def put_rows(wide: DataFrame, connect: Callable[[], object], table: str, batch_size: int = 1000) -> None:
-    """Send every row of ``wide`` as one put, batched per task."""
+def put_rows(wide: DataFrame, connect: Callable[[], object], table: str, version: int, batch_size: int = 1000) -> None:
+    """Send every row of ``wide`` as one put of that version, batched per task."""
 
     def send(rows):
         client = connect()
@@ -37,10 +40,10 @@ def put_rows(wide: DataFrame, connect: Callable[[], object], table: str, batch_s
             for r in rows:
                 batch.append((r["row_key"], dict(r["cells"])))
                 if len(batch) >= batch_size:
-                    client.put_batch(table, batch)
+                    client.put_batch(table, batch, version)
                     batch = []
             if batch:
-                client.put_batch(table, batch)
+                client.put_batch(table, batch, version)
         finally:
             client.close()
 

@@ -71,6 +71,8 @@ class TableSpec:
                 empty cell) instead of being filled with 0
     null_text   per-column text stored for a null value instead of no bytes
     shards      shard numbers to read, or None for every shard of the stem
+    strict      an empty integer field makes its line bad, also in keep_null
+                columns, so that no key or count is invented
     """
 
     name: str
@@ -81,6 +83,7 @@ class TableSpec:
     keep_null: frozenset[str] = field(default_factory=frozenset)
     null_text: tuple[tuple[str, str], ...] = ()
     shards: tuple[int, ...] | None = None
+    strict: bool = False
 
     def __post_init__(self):
         names = [c.name for c in self.columns]

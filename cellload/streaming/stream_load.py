@@ -4,7 +4,7 @@ The landing folder receives one Parquet file per shard (``shard, line_no,
 line``).  Each micro-batch takes one file (``maxFilesPerTrigger=1``), checks
 it, keeps the last line per row key within it, and writes its cells to the
 cell store as its own load, named after the stream and the batch id.  A
-micro-batch replayed after a restart rewrites exactly its own load, so a
+micro-batch replayed after a restart replaces its own load, so a
 restart neither loses nor repeats a file; the stream's checkpoint records
 which files are done.  Because the store shows each cell's newest version,
 a later file's line replaces an earlier file's line with the same key, as
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.parse import REASON, parse_lines
-from ..plans.load import LoadError, column_keyed_cells
-from ..sinks.cell_store import CellStore, now_ntz
+from ..plans.load import column_keyed_cells
+from ..sinks.cell_store import CellStore
 from ..spec import TableSpec
 
 LINE_SCHEMA = "shard int, line_no int, line string"
@@ -33,12 +33,6 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
     )
 
 
-def _declare(store: CellStore, spec: TableSpec) -> None:
-    store.create_tables(
-        store.spark.createDataFrame([(spec.name, f) for f in spec.families], "tbl string, family string")
-    )
-
-
 def stream_load(spark: SparkSession, landing: str, spec: TableSpec, store: CellStore,
                 checkpoint: str, name: str, quarantine: str | None = None,
                 available_now: bool = True) -> StreamingQuery:
@@ -50,26 +44,17 @@ def stream_load(spark: SparkSession, landing: str, spec: TableSpec, store: CellS
     """
     if spec.position_keyed:
         raise ValueError("streamed loads need a column row key")
-    _declare(store, spec)
+    store.create_table(spec.name, spec.families)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load = f"{name}-{batch_id:012d}"
-        parsed = parse_lines(batch, spec)
-        if quarantine is None:
-            bad = parsed.where(F.col(REASON).isNotNull()).select("shard", "line_no", REASON).first()
-            if bad is not None:
-                raise LoadError(
-                    f"bad line in {spec.name}: shard {bad['shard']} line {bad['line_no']}: {bad[REASON]}"
-                )
-            cells = column_keyed_cells(batch, spec, validate=False)
-        else:
-            bad = parsed.where(F.col(REASON).isNotNull()).select(
-                "shard", "line_no", "line", F.col(REASON).alias("reason"), F.lit(load).alias("load")
-            )
+        if quarantine is not None:
+            flawed = parse_lines(batch, spec).where(F.col(REASON).isNotNull())
+            bad = flawed.select("shard", "line_no", "line", F.col(REASON).alias("reason"), F.lit(load).alias("load"))
             (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("load").parquet(quarantine))
-            cells = column_keyed_cells(batch, spec, validate=False)
-        store.write_cells(cells, spec.name, load, ts=now_ntz())
+        cells = column_keyed_cells(batch, spec, validate=quarantine is None)
+        store.write_cells(cells, spec.name, load)
 
     writer = (
         read_landing(spark, landing)
