@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import codec
 from ..functions.keys import key_value
 from ..sources.line_tables import read_table
+from ..spec import TableSpec
 from ..tables import spec
 
 CELL = ("tbl", "row_key", "family", "qualifier")
@@ -98,13 +99,12 @@ DECODERS = {
 }
 
 
-def read_back(cells: DataFrame, table: str) -> DataFrame:
+def read_back(cells: DataFrame, s: TableSpec) -> DataFrame:
     """Cells (``row_key, qualifier, value, ts``) → one typed row per row key.
 
     Each column comes from the newest cell whose qualifier is its name, in
     whatever family; a missing or wrongly sized value gives NULL.
     """
-    s = spec(table)
     others = [c for c in s.columns if c.name != s.key]
     pivot = cells.groupBy("row_key").agg(
         *[
@@ -128,7 +128,7 @@ def _spark_type(t: str) -> str:
 
 def read_back_item(spark: SparkSession, root: str) -> DataFrame:
     """Export the store's current item rows, decoded into typed columns."""
-    return read_back(table_cells(spark, root, "item"), "item")
+    return read_back(table_cells(spark, root, "item"), spec("item"))
 
 
 def scan_key_range(spark: SparkSession, root: str, start: str = "0b10", stop: str = "0b11",
