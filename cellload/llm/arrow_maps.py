@@ -34,6 +34,25 @@ def map_texts(df: DataFrame, text: str, keep: list[str | Column], schema: str,
     return columns.mapInArrow(run, StructType([*kept, *made_fields]))
 
 
+def map_rows(df: DataFrame, text: str, schema: str, make: Callable[[], Callable[[pa.Array], list]]) -> DataFrame:
+    """Whole rows as ``_row``, with the columns of ``schema`` computed from their ``text``.
+
+    Nothing of the caller's can clash with a new column, and each text is sent once.
+    """
+    rows = df.select(F.struct("*").alias("_row"))
+    place = df.columns.index(text)
+    made_fields = df.sparkSession.createDataFrame([], schema).schema.fields
+
+    def run(batches):
+        step = make()
+        for batch in batches:
+            if batch.num_rows:
+                made = [x if isinstance(x, pa.Array) else pa.array(x) for x in step(batch.column(0).field(place).cast(pa.string()))]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *made], ["_row", *[f.name for f in made_fields]])
+
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, *made_fields]))
+
+
 def joined(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
     """Columns of consecutive blocks, each put together."""
     return [np.concatenate(p) for p in zip(*parts, strict=True)]

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .arrow_maps import joined, map_texts
+from .arrow_maps import joined, map_rows, map_texts
 from .shared import stored
 from .words import WordBlock, mix, windows, word_blocks
 
@@ -82,6 +82,10 @@ def _measure(block: WordBlock) -> list[np.ndarray]:
     ]
 
 
+def _measures():
+    return lambda texts: joined([_measure(b) for b in word_blocks(texts)])
+
+
 def measure_texts(df: DataFrame, keep: list[str | Column], text: str = "text") -> DataFrame:
     """``keep`` columns with the counts that the rules use, from whole texts.
 
@@ -89,7 +93,7 @@ def measure_texts(df: DataFrame, keep: list[str | Column], text: str = "text") -
     ``#*$%&|<>``; ``n_dup_lines``: lines with a word that equal an earlier
     line; ``n_repeat_words``: words in some run of three that occurs twice.
     """
-    return map_texts(df, text, keep, MEASURES, lambda: lambda t: joined([_measure(b) for b in word_blocks(t)]))
+    return map_texts(df, text, keep, MEASURES, _measures)
 
 
 def host_of(source: Column) -> Column:
@@ -148,8 +152,6 @@ def keep_good(documents: DataFrame) -> DataFrame:
 
     Texts are measured twice instead of being shuffled to join their verdicts.
     """
-    host = host_of(F.col("source")).alias("_host")
-    hosts = judge_hosts(measure_texts(documents, [host]))
-    # The rows travel as one column, so that none of theirs clashes with a measure.
-    measured = measure_texts(documents, [F.struct("*").alias("_row"), host])
+    hosts = judge_hosts(measure_texts(documents, [host_of(F.col("source")).alias("_host")]))
+    measured = map_rows(documents, "text", MEASURES, _measures).withColumn("_host", host_of(F.col("_row.source")))
     return with_verdicts(measured, hosts).where("kept").select("_row.*")

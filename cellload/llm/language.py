@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .arrow_maps import joined, map_texts
+from .arrow_maps import joined, map_rows, map_texts
 from .hash_arrays import find
 from .words import WordBlock, mix, word_blocks
 
@@ -127,8 +127,8 @@ def _scores(block: WordBlock, model: LanguageModel) -> np.ndarray:
     return sums[block.offsets[1:]] - sums[block.offsets[:-1]]
 
 
-def predict_languages(df: DataFrame, model: LanguageModel, keep: list[str | Column], text: str = "text") -> DataFrame:
-    """``keep`` columns with ``lang_pred`` and its probability, ``score``, for every row."""
+def _predictor(model: LanguageModel):
+    """Makes the function that tasks apply to texts: their languages and how likely those are."""
 
     def make():
         names = np.array([*model.languages, UNKNOWN], object)
@@ -150,7 +150,12 @@ def predict_languages(df: DataFrame, model: LanguageModel, keep: list[str | Colu
             return [pa.array(names_, pa.string()), pa.array(scores, pa.float64())]
         return step
 
-    return map_texts(df, text, keep, PREDICTION, make)
+    return make
+
+
+def predict_languages(df: DataFrame, model: LanguageModel, keep: list[str | Column], text: str = "text") -> DataFrame:
+    """``keep`` columns with ``lang_pred`` and its probability, ``score``, for every row."""
+    return map_texts(df, text, keep, PREDICTION, _predictor(model))
 
 
 def predict_held_out(documents: DataFrame, folds: int = 4, held_out: int = 2) -> DataFrame:
@@ -172,6 +177,7 @@ def keep_identified(documents: DataFrame) -> DataFrame:
     written = documents.where(F.col("text").cast("string").rlike(r"\p{L}"))
     if not model.languages:
         return written
-    found = predict_languages(written, model, [F.struct("*").alias("_row")])
-    found = found.select("_row.*", F.expr(f"nullif(lang_pred, '{UNKNOWN}')").alias("_found_lang"))
-    return found.withColumn("lang", F.coalesce("lang", "_found_lang")).select(*documents.columns)
+    found = map_rows(written, "text", PREDICTION, _predictor(model))
+    own = {c: F.col("_row").getField(c) for c in documents.columns}
+    own["lang"] = F.coalesce(own["lang"], F.expr(f"nullif(lang_pred, '{UNKNOWN}')"))
+    return found.select(*[value.alias(c) for c, value in own.items()])

@@ -293,13 +293,15 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     Rows may repeat an id or have none, as each is numbered and compared on its own.  Texts
     without words are in no group; of those, rows with the same id and text are one document.
     """
-    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id", (F.col("n_shingles") == 0).alias("wordless"))
-    wordless = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    own = rows.select("_row", "doc_id", F.when(wordless, F.col("text")).alias("blank"))
+    numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    rows = stored(numbered, "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text")))
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id", (F.col("n_shingles") == 0).alias("wordless"))
+    text = F.col("document.text")
+    wordless = ~F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    own = rows.select("row", F.col("document.doc_id").alias("doc_id"), F.when(wordless, text).alias("blank"))
     again = F.col("wordless") & F.col("doc_id").isNotNull()
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
-    kept = groups.join(own, "_row").groupBy(
-        F.when(~again, F.col("component_id")), F.when(again, F.col("doc_id")), F.when(again, F.col("blank"))).agg(first.alias("_row"))
-    return rows.join(stored(kept.select("_row"), "kept-rows"), "_row", "left_semi").select(*documents.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = groups.join(own, "row").groupBy(
+        F.when(~again, F.col("component_id")), F.when(again, F.col("doc_id")), F.when(again, F.col("blank"))).agg(first.alias("row"))
+    return rows.join(stored(kept.select("row"), "kept-rows"), "row", "left_semi").select("document.*")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .arrow_maps import map_texts
+from .arrow_maps import map_rows, map_texts
 from .spans import SPANS, overlaps, span, span_report
 
 KINDS = ("assign", "access", "hex")
@@ -152,9 +152,9 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
             at = max(at, s["end"])
         return "".join([*parts, text[at:]])
 
-    clean = map_texts(documents, "text", ["*"], "_clean string",
-                      lambda: lambda column: [pa.array([masked(t.as_py()) for t in column], pa.string())])
-    changed = ~F.col("_clean").eqNullSafe(F.col("text"))
-    return clean.withColumns({
-        "n_chars": F.when(changed, F.length("_clean").cast("long")).otherwise(F.col("n_chars")), "text": F.col("_clean"),
-    }).select(*documents.columns)
+    clean = map_rows(documents, "text", "clean string",
+                     lambda: lambda column: [pa.array([masked(t.as_py()) for t in column], pa.string())])
+    own = {c: F.col("_row").getField(c) for c in documents.columns}
+    changed = ~F.col("clean").eqNullSafe(own["text"])
+    own |= {"text": F.col("clean"), "n_chars": F.when(changed, F.length("clean").cast("long")).otherwise(own["n_chars"])}
+    return clean.select(*[value.alias(c) for c, value in own.items()])

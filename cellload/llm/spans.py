@@ -10,9 +10,10 @@ SPANS = "spans array<struct<start:int,`end`:int,rank:int,kind:string,base:boolea
 
 
 def span_text(spans: Column) -> Column:
-    """``kind:start:end`` of all spans in order, comma-joined."""
+    """``kind:start:end`` of all spans by start, then rank, comma-joined."""
     one = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
-    return F.array_join(F.transform(F.array_sort(spans), one), ",")
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"])))
+    return F.array_join(F.transform(ordered, one), ",")
 
 
 def span_report(spans: Column, kinds: tuple[str, ...]) -> list[Column]:

@@ -11,13 +11,14 @@ in double precision, from the vectors as given.
 All pairs that can matter are compared, so no link is missed.  Identical
 vectors are compared once and counted as often as they occur.
 
-Null vectors, zero vectors and those with null or non-finite components, or of
-another length than most, link with nothing.
+Null vectors, zero vectors and those with null or non-finite components link
+with nothing.  Vectors of different lengths never link with each other.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -117,23 +118,9 @@ def _joined_rows(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         label = new
 
 
-def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for every row of ``vectors`` (``vec_id, embedding``).
-
-    ``n_links`` counts the other vectors linked directly; ``component_id`` is
-    the smallest id reachable by links.
-    """
-    spark = vectors.sparkSession
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    sound = F.col("embedding").isNotNull() & ~F.exists(
-        "embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    rows = rows.select("vec_id", F.when(sound, F.col("embedding")).alias("embedding"))
-    sizes = rows.where("embedding is not null").groupBy(F.size("embedding").alias("dims")).count()
-    dims = sizes.orderBy(F.desc("count"), "dims").first()
-    dims = dims["dims"] if dims else 1
-    rows = stored(rows.withColumn("embedding", F.when(F.size("embedding") == dims, F.col("embedding"))), "vectors")
-    classes = stored(rows.where("embedding is not null").groupBy("embedding").agg(
-        F.min("vec_id").alias("class"), F.count(F.lit(1)).alias("copies")), "vector-classes")
+def _link_classes(classes: DataFrame, dims: int, least: float) -> DataFrame:
+    """``embedding, n_links, component`` of different vectors of one length, given ``embedding, class, copies``."""
+    spark = classes.sparkSession
     n = classes.count()
     axes = principal_axes(classes, dims)
     leaves = 1
@@ -220,9 +207,28 @@ def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     links = found.groupBy("class").agg(F.sum("links").alias("links"))
     joined = connected_components(found.select(F.col("class").alias("a"), F.col("to").alias("b")))
     classes = classes.join(links, "class", "left").join(joined.withColumnRenamed("id", "class"), "class", "left")
-    classes = stored(classes.select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                                    F.coalesce("component", "class").alias("component")), "class-links")
-    out = rows.join(classes, "embedding", "left")
+    return stored(classes.select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                                 F.coalesce("component", "class").alias("component")), "class-links")
+
+
+def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for every row of ``vectors`` (``vec_id, embedding``).
+
+    ``n_links`` counts the other vectors linked directly; ``component_id`` is
+    the smallest id reachable by links.
+    """
+    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    sound = F.col("embedding").isNotNull() & ~F.exists(
+        "embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("embedding", lambda x: x != 0)
+    rows = rows.select("vec_id", F.when(sound, F.col("embedding")).alias("embedding"))
+    rows = stored(rows, "vectors")
+    classes = stored(rows.where("embedding is not null").groupBy("embedding").agg(
+        F.min("vec_id").alias("class"), F.count(F.lit(1)).alias("copies")), "vector-classes")
+    # Vectors of different lengths have no cosine; those of each length are compared by themselves.
+    lengths = [r.dims for r in classes.select(F.size("embedding").alias("dims")).distinct().collect()]
+    linked = [_link_classes(classes.where(F.size("embedding") == n), n, least) for n in sorted(lengths)]
+    nothing = vectors.sparkSession.createDataFrame([], "embedding array<double>, n_links long, component long")
+    out = rows.join(reduce(DataFrame.unionByName, linked, nothing), "embedding", "left")
     component = F.coalesce("component", "vec_id")
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                       component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))

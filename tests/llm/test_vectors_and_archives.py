@@ -43,3 +43,10 @@ def test_archives_hold_each_payload_once(spark):
     capture = warc.read_captures(warc.write_archives(df)).where("metadata.fields['page-id'] = '3'").first()
     assert capture.request.concurrent_to == capture.metadata.concurrent_to == capture.response.record_id
     assert warc.archive_round_trip(df.where("false")).collect() == []
+
+
+def test_vectors_link_within_their_length(spark):
+    vectors = [[1.0, 0.0], [0.0, 1.0], [1.0, 0.01], [1.0, 2.0, 3.0], [1.0, 2.0, 3.0], [2.0, 4.0, 6.1], [5.0]]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.link_vectors(df).collect()}
+    assert found == {0: (1, 0), 1: (0, 1), 2: (1, 0), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6)}
