@@ -38,7 +38,7 @@ SCORE_UNIT = 2_000_000
 #: A phrase is dropped if a longer one holds at least this percentage of its occurrences.
 COVERED_PERCENT = 80
 #: Phrases whose counts a task gathers before it hands them on.
-GATHER = 4_000_000
+GATHER = 2_500_000
 BLOCK_BYTES = 1 << 22
 FILTERS = "shard int, filter binary"
 
