@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,20 +37,22 @@ def map_texts(df: DataFrame, text: str, keep: list[str | Column], schema: str,
 def map_rows(df: DataFrame, text: str, schema: str, make: Callable[[], Callable[[pa.Array], list]]) -> DataFrame:
     """Whole rows as ``_row``, with the columns of ``schema`` computed from their ``text``.
 
-    Nothing of the caller's can clash with a new column, and each text is sent once.
+    Only texts go to Python and only new columns come back.  Nothing of the
+    caller's can clash with a new column.
     """
-    rows = df.select(F.struct("*").alias("_row"))
-    place = df.columns.index(text)
-    made_fields = df.sparkSession.createDataFrame([], schema).schema.fields
+    kind = df.sparkSession.createDataFrame([], schema).schema
 
-    def run(batches):
+    @F.arrow_udf(kind)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         step = make()
-        for batch in batches:
-            if batch.num_rows:
-                made = [x if isinstance(x, pa.Array) else pa.array(x) for x in step(batch.column(0).field(place).cast(pa.string()))]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *made], ["_row", *[f.name for f in made_fields]])
-
-    return rows.mapInArrow(run, StructType([*rows.schema.fields, *made_fields]))
+        for texts in batches:
+            made = [x if isinstance(x, pa.Array) else pa.array(x) for x in step(texts)]
+            yield pa.StructArray.from_arrays(made, kind.names)
+
+    # Taken as deterministic, it would run again for every filter on its results.
+    run = run.asNondeterministic()
+    rows = df.select(F.struct("*").alias("_row"), run(F.col(text).cast("string")).alias("_made"))
+    return rows.select("_row", *[F.col("_made").getField(c).alias(c) for c in kind.names])
 
 
 def joined(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
