@@ -3,7 +3,7 @@ import os
 import duckdb
 import pytest
 
-from cellload.plans import profiles, sales, store_jobs
+from cellload.plans import profiles, purchases, sales, store_jobs, visits
 
 CASES = {
     "latest_cells": (store_jobs.latest_cells, store_jobs.LATEST_CELLS_SQL),
@@ -14,6 +14,10 @@ CASES = {
     "item_pair_returns": (sales.item_pair_returns, sales.ITEM_PAIR_RETURNS_SQL),
     "item_net_sales": (sales.item_net_sales, sales.ITEM_NET_SALES_SQL),
     "customer_profiles": (profiles.load_customer_profiles, profiles.CUSTOMER_PROFILES_SQL),
+    "customer_purchases": (purchases.load_customer_purchases, purchases.CUSTOMER_PURCHASES_SQL),
+    "monthly_category_sales": (purchases.monthly_category_sales, purchases.MONTHLY_CATEGORY_SALES_SQL),
+    "competitor_price_effect": (purchases.competitor_price_effect, purchases.COMPETITOR_PRICE_EFFECT_SQL),
+    "click_sessions": (visits.click_sessions, visits.CLICK_SESSIONS_SQL),
 }
 
 
