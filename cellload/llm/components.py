@@ -8,30 +8,37 @@ from pyspark.sql import functions as F
 from .shared import stored
 
 
+def _links(pairs: DataFrame) -> DataFrame:
+    """Different links, each once, the smaller id first."""
+    pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return stored(pairs.distinct(), "links")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
-    """``id, component`` for every id in ``links`` (``a, b``).
+    """``id, component`` for every id in ``links`` (``a, b``) that is linked to another.
 
     The component is the smallest id that can be reached.  In every pass each
-    id takes the smallest label among its neighbours and then that label's own
-    label, which halves the remaining distance; passes end when no label
-    changes.  Labels and links stay in tables; a much-linked id is combined in
-    each task before the shuffle.
+    id takes the smallest id among itself and its neighbours, and then what that one took.
+    Links are then redrawn between the ids taken; those that join an id with itself are gone, so
+    passes soon have little left to do, and end with the last link.  A much-linked id is
+    combined in each task before the shuffle.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = stored(both.where("a <> b").distinct(), "links")
-    labels = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near"))
-    labels = stored(labels.select("id", F.least("id", "near").alias("component")), "labels")
+    links, labels = _links(links), None
     while True:
-        near = (
-            both.join(labels.withColumnRenamed("id", "b"), "b")
-            .groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
-        )
-        step = labels.join(near, "id").select("id", F.col("component").alias("before"),
-                                              F.least("component", "near").alias("via"))
-        step = stored(step, "labels")
-        jump = step.select(F.col("id").alias("via"), F.col("via").alias("further"))
-        step = stored(step.join(jump, "via", "left").select(
-            "id", "before", F.least("via", "further").alias("component")), "labels")
-        labels = step.select("id", "component")
-        if step.where("before <> component").isEmpty():
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        near = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near"))
+        near = stored(near.select("id", F.least("id", "near").alias("near")), "neighbours")
+        taken = stored(near.join(near.select(F.col("id").alias("near"), F.col("near").alias("component")), "near").select(
+            "id", "component"), "taken")
+        labels = taken if labels is None else relabelled(labels, taken)
+        for end in ("a", "b"):
+            links = links.join(taken.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("component", end)
+        links = _links(links)
+        if links.isEmpty():
             return labels
+
+
+def relabelled(labels: DataFrame, merged: DataFrame) -> DataFrame:
+    """``labels`` (``id, component``) after ``merged`` (``id, component``) gave some components new ones."""
+    merged = merged.select(F.col("id").alias("component"), F.col("component").alias("new"))
+    return stored(labels.join(merged, "component", "left").select("id", F.coalesce("new", "component").alias("component")), "labels")

@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrow_maps import joined, map_texts
-from .components import connected_components
+from .components import connected_components, relabelled
 from .shared import stored
 from .words import WordBlock, mix, windows, word_blocks
 
@@ -126,8 +126,8 @@ def _side(marks: DataFrame, name: str, columns: list[str]) -> DataFrame:
     return marks.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those pairs (``a, b``) whose full sets are similar enough."""
+def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``pairs`` (``a, b``) without those whose registers show them to be different."""
 
     def likely(batches):
         for batch in batches:
@@ -136,6 +136,15 @@ def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFram
                 size = [batch.column(i).to_numpy().astype(float) for i in (2, 4)]
                 yield batch.select([0, 1]).filter(pa.array(estimate_similarity(a, b, *size) >= SURELY_DIFFERENT))
 
+    marks = ["n_shingles", "bands"]
+    found = pairs.join(_side(sketches, "a", marks), "a").join(_side(sketches, "b", marks), "b")
+    found = found.select("a", "b", "n_shingles_a", "bands_a", "n_shingles_b", "bands_b")
+    return stored(found.mapInArrow(likely, "a long, b long"), "likely-pairs")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those pairs (``a, b``) whose full sets are similar enough."""
+
     def alike(batches):
         for batch in batches:
             keep = []
@@ -145,12 +154,8 @@ def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFram
                 keep.append(100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    marks = ["n_shingles", "bands"]
-    found = pairs.join(_side(sketches, "a", marks), "a").join(_side(sketches, "b", marks), "b")
-    found = found.select("a", "b", "n_shingles_a", "bands_a", "n_shingles_b", "bands_b")
-    found = stored(found.mapInArrow(likely, "a long, b long"), "likely-pairs")
-    found = found.join(_side(sets, "a", ["runs"]), "a").join(_side(sets, "b", ["runs"]), "b")
-    return found.select("a", "b", "runs_a", "runs_b").mapInArrow(alike, "a long, b long")
+    found = pairs.join(_side(sets, "a", ["runs"]), "a").join(_side(sets, "b", ["runs"]), "b")
+    return stored(found.select("a", "b", "runs_a", "runs_b").mapInArrow(alike, "a long, b long"), "similar-pairs")
 
 
 def _reach(size: str, shared: str) -> Column:
@@ -221,18 +226,15 @@ def _buckets(unique: DataFrame) -> DataFrame:
 
 
 def link_similar(documents: DataFrame, unique: DataFrame) -> DataFrame:
-    """``id, component`` of all documents in ``unique`` that are similar to another."""
+    """``id, component`` of all documents in ``unique`` that share a bucket with another."""
     members = _buckets(unique)
     ids = stored(members.select("doc_id").distinct(), "candidates")
     sketches = stored(unique.join(ids, "doc_id", "left_semi").select("doc_id", "n_shingles", "bands"), "candidate-sketches")
     sets = stored(full_sets(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")), "candidate-sets")
-    links, labels, profiles, pivots_each = None, None, None, 1
+    labels = ids.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("component"))
+    profiles, pivots_each = None, 1
     while True:
-        if labels is None:
-            now = members.withColumn("component", F.col("doc_id"))
-        else:
-            now = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            now = now.select(*MEMBER, F.coalesce("component", "doc_id").alias("component"))
+        now = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id").select(*MEMBER, "component")
         sizes = now.groupBy("bucket", "component").count()
         unsettled = stored(sizes.groupBy("bucket").agg(
             F.max(F.struct("count", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"),
@@ -240,14 +242,14 @@ def link_similar(documents: DataFrame, unique: DataFrame) -> DataFrame:
         if unsettled.isEmpty():
             break
         now = stored(now.join(unsettled, "bucket"), "unsettled-members")
-        if links is not None and profiles is None:
+        if pivots_each > 1 and profiles is None:
             unsettled_sets = sets.join(now.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
             profiles = stored(_profiles(stored(unsettled_sets, "unsettled-sets")), "profiles")
             members = _within_reach(now.select(*MEMBER), profiles)
             continue
         # The same document is the pivot of all its buckets where it can be, so that pairs recur and merge.
         order = F.xxhash64("doc_id", F.lit(5))
-        pivots = now.where(F.lit(links is None) | (F.col("component") != F.col("main"))).groupBy("bucket", F.pmod(order, F.lit(pivots_each)).alias("turn")).agg(
+        pivots = now.where(F.lit(profiles is None) | (F.col("component") != F.col("main"))).groupBy("bucket", F.pmod(order, F.lit(pivots_each)).alias("turn")).agg(
             F.min(F.struct(-F.col("weight"), order.alias("order"), "doc_id", "component", "size", "reach")).alias("pivot"))
         pivots = stored(pivots.select("bucket", F.col("pivot.doc_id").alias("pivot"), *[
             F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("component", "size", "reach")]), "pivots")
@@ -260,14 +262,18 @@ def link_similar(documents: DataFrame, unique: DataFrame) -> DataFrame:
             possible &= (100 + SIMILAR_PERCENT) * common.cast("long") >= SIMILAR_PERCENT * (F.col("size") + F.col("pivot_size"))
         pairs = left.join(right, "bucket").where(possible)
         pairs = pairs.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
-        new = _similar(stored(pairs, "pairs"), sketches, sets)
-        links = stored(new if links is None else links.unionByName(new), "similar-pairs")
-        labels = connected_components(links)
+        pairs = stored(pairs, "pairs")
+        # Counts by part already left out what registers could.
+        new = _similar(_likely(pairs, sketches) if profiles is None else pairs, sets)
+        if not new.isEmpty():
+            for end in ("a", "b") if pivots_each > 1 else ():
+                new = new.join(labels.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("component", end)
+            labels = relabelled(labels, connected_components(new))
         # A pivot has met everyone in its bucket that it could be similar to.
         members = now.select(*MEMBER).join(
             pivots.select("bucket", F.col("pivot").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
         pivots_each *= PIVOTS
-    return labels if labels is not None else ids.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("component"))
+    return labels
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
