@@ -3,9 +3,11 @@
 Patterns find e-mail and IP addresses, card numbers and international phone
 numbers.  Every string that could be such a thing is then a node of a
 conditional random field.  Its own potentials come from its shape and from the
-words beside it, fitted to the patterns' findings in a bounded sample.  Skip
-edges join mentions of the same number or address, however far apart, and favour
-equal labels; messages pass along them until they settle.  So a phone number
+words beside it, fitted to the patterns' findings in a bounded sample.  Each string is
+chained to the next one in the text, with potentials for what tends to follow what,
+from the same sample.  Skip edges join mentions of the same number or address, however far
+apart, and favour equal labels.  Chain and skip edges form loops; messages pass along both
+until they settle.  So a phone number
 written once with its country code is also found where it stands without it.
 
 The patterns only know phone numbers with a country code, so a number without one
@@ -39,7 +41,11 @@ SAMPLE_TEXTS = 2000
 SAME_DIGITS = 7
 #: Different numbers agree in these digits by chance once in ten million times.
 AGREEMENT = SAME_DIGITS * math.log(10)
-ROUNDS, CERTAIN, SURE = 8, 0.9, 30.0
+CERTAIN, SURE = 0.9, 30.0
+#: Passes of messages at most, passes before messages are damped, and the change at which they have settled.
+ROUNDS, UNDAMPED, SETTLED = 40, 8, 1e-3
+#: So many more neighbours with the usual labels steady the chain's potentials.
+CHAIN_PRIOR = 50.0
 #: Neighbouring words are counted in so many hashed groups; ``WORD_PRIOR`` more counts with the usual labels steady them.
 WORD_GROUPS, WORD_PRIOR = 4096, 10.0
 
@@ -142,8 +148,15 @@ def _word_groups(text: str, node: re.Match) -> list[int]:
             for side, w in ((b"<", before[-1] if before else ""), (b">", after[0] if after else ""))]
 
 
-def fit_potentials(texts: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS) -> tuple[np.ndarray, np.ndarray]:
-    """Softmax weights of the shapes and potentials of word groups, from all candidates in at most ``sample_texts`` texts.
+def _against_chance(counts: np.ndarray, usual: np.ndarray, prior: float) -> np.ndarray:
+    """Per row of label counts, how much likelier each label is there than usual, as a logarithm."""
+    return np.log((counts + prior * usual) / (counts.sum(1, keepdims=True) + prior) / usual)
+
+
+def fit_potentials(texts: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Softmax weights of the shapes and potentials of word groups and of neighbours in the chain.
+
+    They come from all candidates in at most ``sample_texts`` texts; each kind of potential is fitted on its own.
 
     The sample holds the texts of smallest hash, so a table always gives the same weights.
     Copies of a text count once, however many rows they fill.
@@ -158,6 +171,7 @@ def fit_potentials(texts: DataFrame, text: str = "text", sample_texts: int = SAM
                 labels = _shared_labels([m[0] for m in nodes], _labels(nodes, patterned(t))).tolist()
                 for m, label in zip(nodes, labels, strict=True):
                     times.update((x, label) for x in (tuple(map(float, _shape(m[0]))), *[(float(g),) for g in _word_groups(t, m)]))
+                times.update(((float(a), 0.0), b) for a, b in zip(labels, labels[1:]))
         yield pa.RecordBatch.from_arrays(
             [pa.array([x for x, _ in times], pa.list_(pa.float64())), pa.array([y for _, y in times], pa.int64()),
              pa.array(times.values(), pa.int64())], ["x", "y", "times"])
@@ -165,27 +179,30 @@ def fit_potentials(texts: DataFrame, text: str = "text", sample_texts: int = SAM
     hashed = rows.select("text", F.xxhash64("text").alias("_order"))
     least = hashed.select("_order").distinct().orderBy("_order").limit(sample_texts).agg(F.max("_order")).first()[0]
     sample = hashed.where(F.col("_order") <= (least if least is not None else 0)).select("text").distinct().coalesce(8)
-    # Shapes and word groups are few; equal ones are added up before they reach the driver.
+    # A list of one number is a word group, of two a neighbour's label, and longer ones are shapes.
+    # All are few; equal ones are added up before they reach the driver.
     found = sample.mapInArrow(candidates, "x array<double>, y long, times long").groupBy("x", "y").agg(
         F.sum("times").alias("count")).collect()
     words = np.zeros((WORD_GROUPS, 1 + len(KINDS)))
+    chain = np.zeros((1 + len(KINDS), 1 + len(KINDS)))
     for row in found:
-        if len(row["x"]) == 1:
-            words[int(row["x"][0]), row["y"]] += row["count"]
+        if len(row["x"]) <= 2:
+            (words if len(row["x"]) == 1 else chain)[int(row["x"][0]), row["y"]] += row["count"]
     usual = (words.sum(0) + 1) / (words.sum() + words.shape[1])
     # Half of each: the words on both sides tell much the same.
-    words = 0.5 * np.log((words + WORD_PRIOR * usual) / (words.sum(1, keepdims=True) + WORD_PRIOR) / usual)
-    found = [row for row in found if len(row["x"]) > 1]
+    words = 0.5 * _against_chance(words, usual, WORD_PRIOR)
+    chain = _against_chance(chain, (chain.sum(0) + 1) / (chain.sum() + len(chain)), CHAIN_PRIOR)
+    found = [row for row in found if len(row["x"]) > 2]
     weights = np.zeros((len(_shape("")), 1 + len(KINDS)))
     if not found:
         weights[0, 0] = 5.0
-        return weights, words
+        return weights, words, chain
     x, y = np.array([r["x"] for r in found]), np.eye(1 + len(KINDS))[[r["y"] for r in found]]
     n = np.array([r["count"] for r in found], float)[:, None]
     for _ in range(2000):
         p = np.exp(x @ weights - (x @ weights).max(1, keepdims=True))
         weights += 0.5 * (x.T @ (n * (y - p / p.sum(1, keepdims=True))) / n.sum() - 1e-4 * weights)
-    return weights, words
+    return weights, words, chain
 
 
 def _skip_edges(strings: list[str], labels: np.ndarray) -> list[tuple[int, int]]:
@@ -196,28 +213,45 @@ def _skip_edges(strings: list[str], labels: np.ndarray) -> list[tuple[int, int]]
     return [(hubs[key], i) for i, key in enumerate(keys) if hubs[key] != i]
 
 
-def _beliefs(own: np.ndarray, edges: list[tuple[int, int]]) -> np.ndarray:
-    """Label probabilities of all nodes after loopy message passing."""
+def _beliefs(own: np.ndarray, skips: list[tuple[int, int]], chain: np.ndarray | None = None) -> np.ndarray:
+    """Label probabilities of all nodes after messages have passed along the chain and the skip edges.
+
+    Exact where edges form no loop.  ``chain`` has a row for each label of a node and a column for each of the next.
+    """
+    n = len(own)
+    following = np.arange(n - 1 if chain is not None else 0)
+    skips = np.array(skips, int).reshape(-1, 2)
+    first, second = np.concatenate((following, skips[:, 0])), np.concatenate((following + 1, skips[:, 1]))
+    source, target, edges = np.concatenate((first, second)), np.concatenate((second, first)), len(first)
     if edges:
-        pairs = np.array(edges)
-        source, target = np.concatenate((pairs[:, 0], pairs[:, 1])), np.concatenate((pairs[:, 1], pairs[:, 0]))
-        back = np.concatenate((np.arange(len(pairs)) + len(pairs), np.arange(len(pairs))))
-        potential = np.exp(AGREEMENT * np.eye(own.shape[1]))
-        messages = np.zeros((len(source), own.shape[1]))
-        for _ in range(ROUNDS):
+        back = np.concatenate((np.arange(edges) + edges, np.arange(edges)))
+        alike = np.exp(AGREEMENT * np.eye(own.shape[1]))
+        on_chain = np.exp(chain) if chain is not None else alike
+        potentials = ((slice(0, len(following)), on_chain), (slice(len(following), edges), alike),
+                      (slice(edges, edges + len(following)), on_chain.T), (slice(edges + len(following), None), alike))
+        messages = np.zeros((2 * edges, own.shape[1]))
+        for turn in range(ROUNDS):
             total = own.copy()
             np.add.at(total, target, messages)
             out = total[source] - messages[back]
-            out = np.log(np.exp(out - out.max(1, keepdims=True)) @ potential)
-            messages = 0.5 * messages + 0.5 * (out - out.max(1, keepdims=True))
+            out = np.exp(out - out.max(1, keepdims=True))
+            for part, potential in potentials:
+                out[part] = out[part] @ potential
+            out = np.log(out)
+            out -= out.max(1, keepdims=True)
+            if turn >= UNDAMPED:
+                out = 0.5 * (messages + out)
+            change, messages = np.abs(out - messages).max(), out
+            if change < SETTLED:
+                break
         own = own.copy()
         np.add.at(own, target, messages)
     p = np.exp(own - own.max(1, keepdims=True))
     return p / p.sum(1, keepdims=True)
 
 
-def personal_spans(text: str, weights: np.ndarray, words: np.ndarray | None = None) -> list[dict]:
-    """All spans of a text, by the weights of shapes and, if given, the potentials of word groups."""
+def personal_spans(text: str, weights: np.ndarray, words: np.ndarray | None = None, chain: np.ndarray | None = None) -> list[dict]:
+    """All spans of a text, by the weights of shapes and, if given, the potentials of word groups and of the chain."""
     known = patterned(text)
     nodes = list(_CANDIDATE.finditer(text))
     if not nodes:
@@ -232,7 +266,7 @@ def personal_spans(text: str, weights: np.ndarray, words: np.ndarray | None = No
     own[~np.array([_possible(m[0]) for m in nodes])] = -SURE
     own[labels > 0] = 0
     own[np.flatnonzero(labels), labels[labels > 0]] = SURE  # the patterns' findings stand
-    beliefs = _beliefs(own, _skip_edges([m[0] for m in nodes], labels))
+    beliefs = _beliefs(own, _skip_edges([m[0] for m in nodes], labels), chain)
     best = beliefs.argmax(1)
     for i in np.flatnonzero((labels == 0) & (best > 0) & (beliefs.max(1) >= CERTAIN)):
         if not overlaps(*nodes[i].span(), known):
@@ -242,12 +276,12 @@ def personal_spans(text: str, weights: np.ndarray, words: np.ndarray | None = No
 
 def find_personal_data(texts: DataFrame, keep: list[str | Column], text: str = "text") -> DataFrame:
     """``keep`` columns and the ``spans`` of personal data in every text."""
-    weights, words = fit_potentials(texts, text)
+    potentials = fit_potentials(texts, text)
     kind = texts.sparkSession.createDataFrame([], SPANS).schema["spans"].dataType
 
     def step(column):
         from pyspark.sql.pandas.types import to_arrow_type
-        return [pa.array([personal_spans(t.as_py() or "", weights, words) for t in column], to_arrow_type(kind))]
+        return [pa.array([personal_spans(t.as_py() or "", *potentials) for t in column], to_arrow_type(kind))]
 
     return map_texts(texts, text, keep, SPANS, lambda: step)
 
