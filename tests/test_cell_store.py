@@ -3,7 +3,7 @@
 import pytest
 
 from cellload.plans.load import LoadError, load_lines
-from cellload.sinks import CellStore
+from cellload.sinks import CellStore, cell_store
 from cellload.sinks.puts import put_rows, wide_rows
 from cellload.tables import spec
 
@@ -41,6 +41,15 @@ def test_a_table_of_one_load_is_read_without_a_shuffle(spark, tmp_root):
     assert "Exchange hashpartitioning" not in _plan(store.visible("t"))
 
 
+def test_many_newer_cells_are_not_sent_to_every_task(spark, tmp_root, monkeypatch):
+    monkeypatch.setattr(cell_store, "FEW_CELLS", 1)
+    store = CellStore(spark, tmp_root)
+    store.write_cells(_cells(spark, ("a", b"1"), ("b", b"1"), ("c", b"1")), "t")
+    store.write_cells(_cells(spark, ("b", b"2"), ("c", b"2")), "t")
+    assert "Broadcast" not in _plan(store.visible("t"))
+    assert _seen(store) == {"a": b"1", "b": b"2", "c": b"2"}
+
+
 def test_loads_rank_by_when_they_began_and_show_once_whole(spark, tmp_root):
     store = CellStore(spark, tmp_root)
     first, second = store.begin("t"), store.begin("t")
