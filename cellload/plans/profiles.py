@@ -53,7 +53,7 @@ def load_customer_profiles(spark: SparkSession, root: str, store: CellStore | No
     store = store or CellStore.fresh(spark)
     store.create_table(PROFILES.name, PROFILES.families)
     rows = customer_profiles(spark, root).withColumn("row_key", binary_key(F.col("c_customer_sk")))
-    store.write_cells(to_cells(rows, PROFILES), PROFILES.name)
+    store.write_cells(to_cells(rows.sortWithinPartitions("row_key"), PROFILES), PROFILES.name, in_order=True)
     return read_back(store.visible(PROFILES.name).withColumn("ts", F.lit(0)), PROFILES)
 
 

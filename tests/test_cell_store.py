@@ -133,3 +133,21 @@ def test_a_late_put_cannot_hide_a_newer_load(spark, tmp_path):
     put_rows(old, Client, "t", version=1)  # a task of the first load runs again
     newest = {p.name.rsplit("-", 1)[0]: p.read_bytes() for p in sorted(tmp_path.iterdir())}
     assert newest == {"a-str:q": b"new", "b-str:q": b"old"}
+
+
+@pytest.mark.parametrize("table", ["web_sales", "inventory"])
+def test_lines_are_sorted_before_they_become_cells(spark, tmp_root, table):
+    s = spec(table)
+    rows = [(1, i, "|".join(str(i * 7 % 61 + f) for f in range(s.n_fields))) for i in range(1, 60)]
+    given = []
+
+    class Watched(CellStore):
+        def write_part(self, load, cells, part=0):
+            given.append([[(r.row_key, r.family, r.qualifier) for r in p] for p in cells.rdd.glom().collect()])
+            super().write_part(load, cells, part)
+
+    store = Watched(spark, tmp_root)
+    store.create_table(table, s.families)
+    load_lines(spark.createDataFrame(rows, "shard int, line_no int, line string"), s, store)
+    assert given and all(p == sorted(p) for p in given[0])
+    assert {(r.row_key, r.family, r.qualifier, bytes(r.value)) for r in store.visible(table).collect()} == expected_cells(s, rows)
