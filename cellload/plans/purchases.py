@@ -5,6 +5,7 @@ All jobs read each sales line once, however often it was sent, and add amounts e
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,6 +60,8 @@ def last_values(spark: SparkSession, root: str, s: TableSpec, key: str, columns:
 PURCHASES = "customer_purchases"
 #: Cells of one purchase and their types; amounts are kept as text to stay exact.
 PURCHASE_CELLS = {"sold_date_sk": "BIGINT", "quantity": "BIGINT", "net_paid": "STRING", "returned_quantity": "BIGINT"}
+#: Cells that one task puts together to purchases again.
+TASK_CELLS = 4_000_000
 _FAMILIES = {"BIGINT": "long", "STRING": "str"}
 
 
@@ -78,10 +81,13 @@ def customer_purchases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purchase_cells(purchases: DataFrame) -> DataFrame:
-    """A wide row for each customer: four cells a purchase, named ``channel/order/item/what``."""
+    """A wide row for each customer: four cells a purchase, named ``channel/order/item/what``.
+
+    Sorted by row key within each partition, as purchases: their cells are four times as many.
+    """
     named = purchases.select(
         binary_key(F.col("customer_sk")).alias("row_key"), F.concat_ws("/", "channel", "order_number", "item_sk").alias("purchase"),
-        *[F.col(c).cast("string" if t == "STRING" else "long").alias(c) for c, t in PURCHASE_CELLS.items()])
+        *[F.col(c).cast("string" if t == "STRING" else "long").alias(c) for c, t in PURCHASE_CELLS.items()]).sortWithinPartitions("row_key", "purchase")
     cells = ", ".join(f"struct('{_FAMILIES[t]}' AS family, concat(purchase, '/{c}') AS qualifier, coalesce(`_v_{c}`, X'') AS value)"
                       for c, t in PURCHASE_CELLS.items())
     return encode_columns(named, list(PURCHASE_CELLS.items()), keep=["row_key", "purchase"]).selectExpr("row_key", f"inline(array({cells}))")
@@ -91,7 +97,10 @@ def purchases_of_cells(cells: DataFrame) -> DataFrame:
     """Inverse of :func:`purchase_cells`."""
     named = cells.select("row_key", "value", F.split("qualifier", "/").alias("name"))
     named = named.select("row_key", "value", *[F.get("name", F.lit(i)).alias(c) for i, c in enumerate(("channel", "order", "item", "what"))])
-    rows = named.groupBy("row_key", "channel", "order", "item").agg(
+    # Files hold so many cells in a few MB that their size can't tell how many tasks are needed.
+    key = ["row_key", "channel", "order", "item"]
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(cells.count() / TASK_CELLS))
+    rows = named.repartition(tasks, *key).groupBy(*key).agg(
         *[F.max(F.when(F.col("what") == c, F.col("value"))).alias(c) for c in PURCHASE_CELLS])
     return rows.select(
         key_value(F.col("row_key")).alias("customer_sk"), "channel", F.col("order").cast("long").alias("order_number"),
@@ -104,7 +113,7 @@ def load_customer_purchases(spark: SparkSession, root: str, store: CellStore | N
     """Write every customer's purchases to table ``customer_purchases``, where they are found by customer, and read them back."""
     store = store or CellStore.fresh(spark)
     store.create_table(PURCHASES, tuple(_FAMILIES.values()))
-    store.write_cells(purchase_cells(customer_purchases(spark, root)), PURCHASES)
+    store.write_cells(purchase_cells(customer_purchases(spark, root)), PURCHASES, in_order=True)
     return purchases_of_cells(store.visible(PURCHASES))
 
 
