@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +15,10 @@ from ..tables import EXTRA_SPECS, spec
 
 #: Items of a ticket that are paired at once; a longer ticket is dealt into blocks of about so many.
 BLOCK_ITEMS = 200
+#: Pairs that one task makes.
+TASK_PAIRS = 5_000_000
+#: Lines sent again make tickets look longer than they are, so the number of tasks has a limit.
+MOST_TASKS = 20_000
 
 
 def fields_of(spark: SparkSession, root: str, s: TableSpec, columns: dict[str, str], *more: F.Column) -> DataFrame:
@@ -29,14 +34,19 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
 
     ``baskets``: ``ticket, item``, in any order and with repeats.  A ticket's
     items are dealt into blocks and every two blocks are paired on their own, so the pairs of a very long
-    ticket are made by many tasks, a bounded number at a time.
+    ticket are made by many tasks, a bounded number at a time.  There are as many tasks as the pairs need: the
+    tickets, which are far smaller, don't tell.
     """
-    sizes = baskets.groupBy("ticket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ITEMS).cast("int").alias("blocks"))
+    sizes = baskets.groupBy("ticket").agg(F.count(F.lit(1)).alias("lines"))
+    pairs = sizes.agg(F.sum(F.col("lines").cast("double") * (F.col("lines") - 1) / 2)).first()[0] or 0
+    tasks = min(max(baskets.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / TASK_PAIRS)), MOST_TASKS)
+    sizes = sizes.select("ticket", F.ceil(F.col("lines") / BLOCK_ITEMS).cast("int").alias("blocks"))
     long = sizes.where("blocks > 1")
     dealt = baskets.join(long, "ticket", "left").select(
         "ticket", "item", F.coalesce("blocks", F.lit(1)).alias("blocks"),
         F.coalesce(F.expr("pmod(hash(item), blocks)"), F.lit(0)).alias("block"))
     blocks = dealt.groupBy("ticket", "blocks", "block").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    blocks = blocks.repartition(tasks, "ticket", "block")
     inside = blocks.selectExpr("""explode(flatten(transform(items, (x, i) ->
         transform(slice(items, i + 2, size(items)), y -> struct(x AS a, y AS b))))) AS pair""")
     # Each block goes to its meeting with every other one; a meeting has exactly two.
@@ -45,7 +55,7 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
     meetings = meetings.groupBy("ticket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
         F.first(F.expr("CASE WHEN block < other THEN items END"), True).alias("x_items"),
         F.first(F.expr("CASE WHEN block > other THEN items END"), True).alias("y_items"))
-    across = meetings.where("x_items IS NOT NULL AND y_items IS NOT NULL").selectExpr("""explode(flatten(transform(x_items, x ->
+    across = meetings.repartition(tasks, "ticket", "low", "high").where("x_items IS NOT NULL AND y_items IS NOT NULL").selectExpr("""explode(flatten(transform(x_items, x ->
         transform(y_items, y -> struct(least(x, y) AS a, greatest(x, y) AS b))))) AS pair""")
     return inside.unionByName(across).groupBy("pair.a", "pair.b").agg(F.count(F.lit(1)).alias("tickets"))
 
