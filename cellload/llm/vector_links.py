@@ -11,6 +11,9 @@ in double precision, from the vectors as given.
 All pairs that can matter are compared, so no link is missed.  Identical
 vectors are compared once and counted as often as they occur.
 
+Each tile is written once, to files that the tasks comparing it read; the folder
+for them must be mounted.
+
 Null vectors, zero vectors and those with null or non-finite components link
 with nothing.  Vectors of different lengths never link with each other.
 """
@@ -26,7 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .shared import stored
+from .hash_arrays import map_array, write_array
+from .shared import mounted, new_folder, stored
 
 LEAST_COSINE = 0.95
 TILE = 4096
@@ -118,16 +122,23 @@ def _joined_rows(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         label = new
 
 
-def _link_classes(classes: DataFrame, dims: int, least: float) -> DataFrame:
-    """``embedding, n_links, component`` of different vectors of one length, given ``embedding, class, copies``."""
-    spark = classes.sparkSession
-    n = classes.count()
-    axes = principal_axes(classes, dims)
+def _link_classes(vectors: DataFrame, dims: int, n: int, least: float) -> DataFrame:
+    """``class, links, component`` of the linked ones among different vectors of one length.
+
+    ``vectors`` are ``vec_id, embedding, mark`` with copies, about ``n`` of them different; a class
+    goes by its smallest ``vec_id``.  ``links`` leaves out a vector's own copies.
+    """
+    spark = vectors.sparkSession
+    axes = principal_axes(vectors, dims)
     leaves = 1
     while leaves * TILE < n and leaves * 2 * LEAF_SAMPLE <= TREE_SAMPLE:
         leaves *= 2
-    sample = classes.select("embedding").orderBy(F.xxhash64("class")).limit(TREE_SAMPLE if leaves > 1 else 0).toArrow()
-    points = _unit(sample.column(0).combine_chunks(), dims) @ axes if sample.num_rows else np.zeros((0, dims))
+    points = np.zeros((0, dims))
+    if leaves > 1:
+        some = vectors.where(F.pmod("mark", F.lit(-(-n // TREE_SAMPLE))) == 0).select("embedding").distinct()
+        sample = some.limit(TREE_SAMPLE).toArrow()
+        if sample.num_rows:
+            points = _unit(sample.column(0).combine_chunks(), dims) @ axes
     splits = _tree(points, leaves)
 
     def place(batches):
@@ -135,30 +146,38 @@ def _link_classes(classes: DataFrame, dims: int, least: float) -> DataFrame:
             leaf = _leaf(_unit(batch.column(1), dims) @ axes, splits)
             yield pa.RecordBatch.from_arrays([pa.array(leaf), *batch.columns], ["leaf", *batch.schema.names])
 
-    placed = classes.select("class", "embedding", "copies").mapInArrow(
-        place, "leaf long, class long, embedding array<double>, copies long")
-    placed = stored(placed, "placed-vectors")
-    counts = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}  # a bounded number of leaves
-    chunks = spark.createDataFrame([(k, -(-v // TILE)) for k, v in counts.items()], "leaf long, chunks long")
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    placed = vectors.select("vec_id", "embedding", "mark").mapInArrow(
+        place, f"leaf long, vec_id long, embedding {kind}, mark long")
+    counts = {r["leaf"]: r["n"] for r in placed.groupBy("leaf").agg(
+        F.approx_count_distinct("mark").alias("n")).collect()}  # a bounded number of leaves
+    chunks, first = [], 0
+    for leaf, many in sorted(counts.items()):
+        chunks.append((leaf, first, -(-many // TILE)))
+        first += chunks[-1][2]
+    chunks = spark.createDataFrame(chunks, "leaf long, first long, chunks long")
+    folder = mounted(new_folder(spark, "tiles"))
 
     def tile(table: pa.Table) -> pa.Table:
         x = table.column("embedding").combine_chunks()
-        turned = _unit(x, dims) @ axes
-        raw = x.flatten().to_numpy(zero_copy_only=False)
-        return pa.table({
-            "leaf": [table.column("leaf")[0].as_py()], "chunk": [table.column("chunk")[0].as_py()],
-            "ids": [table.column("class").to_numpy().tobytes()], "copies": [table.column("copies").to_numpy().tobytes()],
-            "vectors": [raw.tobytes()], "low": [turned.min(0).tolist()], "high": [turned.max(0).tolist()]})
-
-    chunked = placed.join(F.broadcast(chunks), "leaf").withColumn("chunk", F.pmod(F.xxhash64("class"), F.col("chunks")))
-    tiles = stored(chunked.select("leaf", "chunk", "class", "embedding", "copies").groupBy("leaf", "chunk").applyInArrow(
-        tile, "leaf long, chunk long, ids binary, copies binary, vectors binary, low array<double>, high array<double>"), "tiles")
+        turned, number = _unit(x, dims) @ axes, table.column("tile")[0].as_py()
+        write_array(folder, number, "vectors", x.flatten().to_numpy(zero_copy_only=False).reshape(-1, dims))
+        write_array(folder, number, "links", np.stack([table.column(c).to_numpy() for c in ("class", "copies")]))
+        return pa.table({"leaf": [table.column("leaf")[0].as_py()], "tile": [number],
+                         "low": [turned.min(0).tolist()], "high": [turned.max(0).tolist()]})
+
+    different = placed.groupBy("leaf", "embedding").agg(
+        F.min("vec_id").alias("class"), F.count(F.lit(1)).alias("copies"), F.first("mark").alias("mark"))
+    tiled = different.join(F.broadcast(chunks), "leaf").withColumn("tile", F.col("first") + F.pmod("mark", "chunks"))
+    tiles = stored(tiled.select("leaf", "tile", "class", "embedding", "copies").groupBy("leaf", "tile").applyInArrow(
+        tile, "leaf long, tile long, low array<double>, high array<double>"), "tile-boxes")
     boxes = tiles.select("leaf", F.posexplode(F.arrays_zip("low", "high")).alias("axis", "edge"))
     boxes = boxes.groupBy("leaf", "axis").agg(F.min("edge.low").alias("low"), F.max("edge.high").alias("high")).collect()
     order = sorted(counts)
+    at = {leaf: i for i, leaf in enumerate(order)}
     low, high = np.zeros((len(order), dims)), np.zeros((len(order), dims))
     for r in boxes:
-        low[order.index(r["leaf"]), r["axis"]], high[order.index(r["leaf"]), r["axis"]] = r["low"], r["high"]
+        low[at[r["leaf"]], r["axis"]], high[at[r["leaf"]], r["axis"]] = r["low"], r["high"]
     near = []
     for i in range(len(order)):
         gap = np.maximum(np.maximum(low[i:] - high[i], low[i] - high[i:]), 0)
@@ -167,20 +186,21 @@ def _link_classes(classes: DataFrame, dims: int, least: float) -> DataFrame:
         [], "leaf_a long, leaf_b long")
 
     def side(name):
-        return tiles.select(*[F.col(c).alias(f"{c}_{name}") for c in ("leaf", "chunk", "ids", "copies", "vectors")])
+        return tiles.select(*[F.col(c).alias(f"{c}_{name}") for c in ("leaf", "tile")])
 
-    met = pairs.join(side("a"), "leaf_a").join(side("b"), "leaf_b").where("leaf_a < leaf_b or chunk_a <= chunk_b")
+    met = pairs.join(side("a"), "leaf_a").join(side("b"), "leaf_b").where("leaf_a < leaf_b or tile_a <= tile_b")
 
     def compare(batches):
+        def read(number):
+            x = np.array(map_array(folder, number, "vectors"), float)
+            return x, (x / np.sqrt((x * x).sum(1))[:, None]) @ axes, *np.array(map_array(folder, number, "links"))
+
         for batch in batches:
-            for r in range(batch.num_rows):
-                get = lambda name, kind: np.frombuffer(batch.column(name)[r].as_buffer(), kind)
-                a, b = (get(f"vectors_{s}", float).reshape(-1, dims) for s in "ab")
-                unit = [x / np.sqrt((x * x).sum(1))[:, None] for x in (a, b)]
-                i, j = _close(unit[0] @ axes, unit[1] @ axes, least - SLACK)
-                ids_a, ids_b = get("ids_a", np.int64), get("ids_b", np.int64)
-                same = (batch.column("leaf_a")[r], batch.column("chunk_a")[r]) == (batch.column("leaf_b")[r], batch.column("chunk_b")[r])
-                if same:
+            for tile_a, tile_b in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                a, turned_a, ids_a, copies_a = read(tile_a)
+                b, turned_b, ids_b, copies_b = read(tile_b)
+                i, j = _close(turned_a, turned_b, least - SLACK)
+                if tile_a == tile_b:
                     i, j = i[i < j], j[i < j]
                 keep = np.zeros(len(i), bool)
                 for at in range(0, len(i), 100_000):
@@ -190,25 +210,21 @@ def _link_classes(classes: DataFrame, dims: int, least: float) -> DataFrame:
                 i, j = i[keep], j[keep]
                 if not len(i):
                     continue
-                links_a = np.bincount(i, get("copies_b", np.int64)[j], len(ids_a))
-                links_b = np.bincount(j, get("copies_a", np.int64)[i], len(ids_b))
                 ids = np.concatenate((ids_a, ids_b))
                 # Enough links to join what is joined; the rest are only counted.
                 to = ids[_joined_rows(len(ids), i, j + len(ids_a))]
-                links = np.concatenate((links_a, links_b)).astype(np.int64)
+                links = np.concatenate((np.bincount(i, copies_b[j], len(ids_a)), np.bincount(j, copies_a[i], len(ids_b)))).astype(np.int64)
                 some = links > 0
                 yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some]), pa.array(to[some])],
                                                  ["class", "links", "to"])
 
-    names = [f"{c}_{s}" for s in "ab" for c in ("leaf", "chunk", "ids", "copies", "vectors")]
-    # One pair of tiles a task: each is a second of work and some MB.
-    found = met.select(*names).repartition(max(1, min(len(near), 10_000)), "leaf_a", "chunk_a", "leaf_b", "chunk_b")
+    # One pair of tiles a task: each is a second of work.  Tasks get the tiles' numbers and read the files,
+    # so what is shuffled doesn't grow with the pairs' vectors.
+    found = met.select("tile_a", "tile_b").repartition(max(1, min(len(near), 10_000)), "tile_a", "tile_b")
     found = stored(found.mapInArrow(compare, "class long, links long, `to` long"), "vector-links")
     links = found.groupBy("class").agg(F.sum("links").alias("links"))
     joined = connected_components(found.select(F.col("class").alias("a"), F.col("to").alias("b")))
-    classes = classes.join(links, "class", "left").join(joined.withColumnRenamed("id", "class"), "class", "left")
-    return stored(classes.select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                                 F.coalesce("component", "class").alias("component")), "class-links")
+    return stored(links.join(joined.withColumnRenamed("id", "class"), "class", "left"), "class-links")
 
 
 def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
@@ -217,18 +233,28 @@ def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     ``n_links`` counts the other vectors linked directly; ``component_id`` is
     the smallest id reachable by links.
     """
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    rows = vectors.select("vec_id", F.col("embedding").cast("array<float>" if single else "array<double>").alias("embedding"))
     sound = F.col("embedding").isNotNull() & ~F.exists(
         "embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("embedding", lambda x: x != 0)
     rows = rows.select("vec_id", F.when(sound, F.col("embedding")).alias("embedding"))
-    rows = stored(rows, "vectors")
-    classes = stored(rows.where("embedding is not null").groupBy("embedding").agg(
-        F.min("vec_id").alias("class"), F.count(F.lit(1)).alias("copies")), "vector-classes")
+    # Two hashes stand for a vector, so that only tiles hold vectors.
+    marks = [F.when(F.col("embedding").isNotNull(), F.xxhash64(*salt, "embedding")).alias(name)
+             for name, salt in (("mark", []), ("mark_2", [F.lit(1)]))]
+    rows = rows.select("vec_id", "embedding", *marks)
+    marked = stored(rows.select("vec_id", F.size("embedding").alias("dims"), "mark", "mark_2"), "vector-marks")
+    whole = rows.where("embedding is not null")
     # Vectors of different lengths have no cosine; those of each length are compared by themselves.
-    lengths = [r.dims for r in classes.select(F.size("embedding").alias("dims")).distinct().collect()]
-    linked = [_link_classes(classes.where(F.size("embedding") == n), n, least) for n in sorted(lengths)]
-    nothing = vectors.sparkSession.createDataFrame([], "embedding array<double>, n_links long, component long")
-    out = rows.join(reduce(DataFrame.unionByName, linked, nothing), "embedding", "left")
+    lengths = marked.where("mark is not null").groupBy("dims").agg(F.approx_count_distinct("mark").alias("n")).collect()
+    linked = [_link_classes(whole.where(F.size("embedding") == r.dims), r.dims, r.n, least) for r in sorted(lengths)]
+    nothing = vectors.sparkSession.createDataFrame([], "class long, links long, component long")
+    same = ["dims", "mark", "mark_2"]
+    classes = marked.where("mark is not null").groupBy(*same).agg(
+        F.min("vec_id").alias("class"), F.count(F.lit(1)).alias("copies"))
+    classes = classes.join(reduce(DataFrame.unionByName, linked, nothing), "class", "left").select(
+        *same, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "class").alias("component"))
+    out = marked.join(stored(classes, "vector-classes"), same, "left")
     component = F.coalesce("component", "vec_id")
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                       component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))

@@ -50,3 +50,26 @@ def test_vectors_link_within_their_length(spark):
     df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
     found = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.link_vectors(df).collect()}
     assert found == {0: (1, 0), 1: (0, 1), 2: (1, 0), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6)}
+
+
+def test_pairs_of_tiles_travel_without_their_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "TILE", 16)
+    monkeypatch.setattr(vector_links, "LEAF_SAMPLE", 10_000)
+    frame, sent = type(spark.range(1)), []
+    run = frame.mapInArrow
+
+    def watched(self, function, schema, *more):
+        sent.append((function.__name__, self.schema))
+        return run(self, function, schema, *more)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    vectors = np.random.default_rng(2).normal(size=(100, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate([*vectors, *vectors * 2, *vectors])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.link_vectors(df).collect()}
+    x = np.array([v for _, v in rows])
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    links = (x @ x.T >= 0.95).sum(1) - 1
+    assert all(found[i][0] == links[i] and found[i][1] <= i % 100 for i in range(300))
+    compared = [schema for name, schema in sent if name == "compare"]
+    assert compared and all(f.dataType.simpleString() == "bigint" for schema in compared for f in schema)
