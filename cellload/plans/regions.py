@@ -6,16 +6,23 @@ computed with an exact distributed sort (no single-partition window).
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.ranks import global_rank
+from ..operators.merge import CELL_KEY
+from ..operators.ranks import checkpoint_dir, global_rank
 from ..sinks.cell_store import CellStore
 from ..tables import spec
 from .load import column_keyed_cells
 from ..sources.line_tables import read_stem_lines
 
 CLICK_SPLITS = ("0b1001", "0b101", "0b1011", "0b11", "0b1101", "0b111", "0b1111")
+REGION_CELLS = "region int, seq long, row_key string, family string, qualifier string, value binary"
+#: Cells that one task sorts, and regions that are written at the same time.
+SORTED_AT_ONCE, WRITTEN_AT_ONCE = 500_000, 8
 
 
 def click_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -60,24 +67,40 @@ def sorted_cell_files(cells: DataFrame, splits: tuple[str, ...], path: str | Non
     """Cells numbered per region in (row_key, family, qualifier) byte order.
 
     With ``path``, also writes one sorted file per non-empty region under
-    ``path/region=<i>/``.
+    ``path/region=<i>/``; the result is read from them.
     """
     splits = tuple(sorted(splits))
     tagged = cells.withColumn("region", region_of(F.col("row_key"), splits))
-    ranked = global_rank(tagged, ["region", "row_key", "family", "qualifier"])
-    starts = ranked.groupBy("region").agg(F.min("_rank").alias("_start"))
-    out = ranked.join(F.broadcast(starts), "region").select(
-        "region", (F.col("_rank") - F.col("_start")).alias("seq"), "row_key", "family", "qualifier", "value"
-    )
     if path is not None:
-        (
-            out.repartition("region")
-            .sortWithinPartitions("region", "seq")
-            .write.mode("overwrite")
-            .partitionBy("region")
-            .parquet(path)
-        )
-    return out
+        return _write_regions(tagged, path)
+    ranked = global_rank(tagged, ["region", *CELL_KEY])
+    starts = ranked.groupBy("region").agg(F.min("_rank").alias("_start"))
+    return ranked.join(F.broadcast(starts), "region").select(
+        "region", (F.col("_rank") - F.col("_start")).alias("seq"), *CELL_KEY, "value")
+
+
+def _write_regions(tagged: DataFrame, path: str) -> DataFrame:
+    """Write one sorted file for each region of ``tagged``.
+
+    A region is sorted in many tasks, each a range of its keys.  One task then
+    appends the ranges to the region's file in their order, so it holds no more than the rows at hand.
+    """
+    spark = tagged.sparkSession
+    spark.createDataFrame([], REGION_CELLS).write.mode("overwrite").partitionBy("region").parquet(path)
+    # Ranges of keys keep a region's cells together, so that reading a region skips the others.
+    kept = f"{checkpoint_dir(spark)}/region-cells-{uuid.uuid4().hex}"
+    tagged.repartitionByRange("region", "row_key").write.parquet(kept)
+    kept = spark.read.schema(tagged.schema).parquet(kept)
+
+    def write(region: int, n: int) -> None:
+        own = kept.where(F.col("region") == region).select(*CELL_KEY, "value")
+        ranked = global_rank(own, list(CELL_KEY), "seq", -(-n // SORTED_AT_ONCE))
+        ranked.select("seq", *CELL_KEY, "value").coalesce(1).write.parquet(f"{path}/region={region}")
+
+    sizes = kept.groupBy("region").count().collect()  # one row a region
+    with ThreadPoolExecutor(WRITTEN_AT_ONCE) as pool:
+        list(pool.map(lambda r: write(r["region"], r["count"]), sizes))
+    return spark.read.schema(REGION_CELLS).parquet(path).select("region", "seq", *CELL_KEY, "value")
 
 
 def write_sorted_cell_files(spark: SparkSession, root: str, path: str | None = None,
@@ -88,5 +111,4 @@ def write_sorted_cell_files(spark: SparkSession, root: str, path: str | None = N
     result is read from them.
     """
     path = path or f"{CellStore.fresh(spark).root}/regions"
-    columns = sorted_cell_files(click_cells(spark, root), splits, path).columns
-    return spark.read.parquet(path).select(*columns)
+    return sorted_cell_files(click_cells(spark, root), splits, path)

@@ -1,7 +1,9 @@
 """Declared families, line positions, region files and single-table failures."""
 
+import os
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,20 @@ def test_region_files_hold_their_range_in_order(spark, tmp_root):
         assert [(r.row_key, r.family, r.qualifier) for r in own] == sorted((r.row_key, r.family, r.qualifier) for r in own)
 
 
+def test_a_region_is_sorted_in_parts_and_written_to_one_file(spark, tmp_root, monkeypatch):
+    monkeypatch.setattr(regions, "SORTED_AT_ONCE", 7)
+    keys = [f"0b{k:b}" for k in range(1, 60)]
+    cells = spark.createDataFrame([(k, "long", q, b"v") for k in reversed(keys) for q in "ba"], "row_key string, family string, qualifier string, value binary")
+    written = regions.sorted_cell_files(cells.repartition(5), ("0b11",), f"{tmp_root}/files")
+    for region, own in ((0, [k for k in keys if k < "0b11"]), (1, [k for k in keys if k >= "0b11"])):
+        files = [f for f in os.listdir(f"{tmp_root}/files/region={region}") if f.endswith(".parquet")]
+        rows = pq.ParquetFile(f"{tmp_root}/files/region={region}/{files[0]}").read().to_pylist()
+        assert len(files) == 1 and [r["seq"] for r in rows] == list(range(2 * len(own)))
+        assert [(r["row_key"], r["qualifier"]) for r in rows] == [(k, q) for k in sorted(own) for q in "ab"]
+    assert written.count() == 2 * len(keys)
+    assert regions.sorted_cell_files(cells.where("false"), ("0b11",), f"{tmp_root}/none").collect() == []
+
+
 def test_a_missing_input_fails_only_its_own_tables(spark, data_dir, tmp_path):
     root = tmp_path / "lines"
     shutil.copytree(f"{data_dir}/sf0.001", root, ignore=shutil.ignore_patterns("inventory_lines*", "documents*", "pages*"))
