@@ -1,13 +1,13 @@
 """Byte-level BPE with the merges done by Spark's higher-order functions.
 
 Only distinct words are encoded.  A word is written as its bytes in hex, each
-in angle brackets; a fold then looks up the rank of every neighbouring pair in
-a literal map, and replaces all places of the lowest-ranked one, until no pair
+in angle brackets; a fold then looks up the ranks of neighbouring pairs in
+a literal map, and merges the lowest-ranked one, until no pair
 has a rank.  The words' ids go to sorted hash arrays that tasks map into memory
 to put documents together (:mod:`hash_arrays`).  Decoding looks up each id's
 bytes in a literal array and joins them.
 
-Merging all places of a pair at once gives what merging one at a time gives,
+In long words all places of a pair are merged at once.  That gives what merging one at a time gives,
 for any vocabulary whose entries encode to themselves.
 
 Null and empty texts have no tokens.
@@ -22,24 +22,28 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .arrow_maps import map_texts
-from .hash_arrays import HashArrays, write_array
+from .hash_arrays import HashArrays, shard_of, write_array
 from .shared import mounted, new_folder, stored
-from .unit_cache import UnitCache, small_batches, units
+from .unit_cache import text_blocks, unit_table
 
 #: How texts are cut into words before any merge.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Units that are one word for certain.
+ONE_WORD = r"^ ?([A-Za-z]+|[0-9]+)$"
 #: Places of the rank map; a vocabulary may fill half of them.
 SLOTS = 1 << 17
 PLACES = 2**32
 SHARD_WORDS = 2_000_000
-GATHER = 300_000
 #: Words that one task merges.
 TASK_WORDS = 50_000
+#: Bytes of a word that is merged one place at a time.
+SHORT_WORD = 1000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -90,9 +94,51 @@ def word_ids(word: Column, ranks: Column) -> Column:
 
 def merged_pieces(word: Column, ranks: Column) -> Column:
     """Pieces (hex) that the merges leave of a word."""
+    whole = F.hex(word.cast("binary"))
+    merged = F.when(F.octet_length(word) <= SHORT_WORD, _merged_by_place(whole, ranks)).otherwise(_merged_by_pair(whole, ranks))
+    return F.when(rank_of(F.xxhash64(whole), ranks).isNotNull(), F.array(whole)).otherwise(merged)
+
+
+def _bytes(whole: Column) -> Column:
+    return F.regexp_replace(whole, "(..)", "<$1>")
+
+
+def _pieces(text: Column) -> Column:
+    return F.split(F.substring(text, F.lit(2), F.length(text) - 2), "><")
+
+
+def _turns(whole: Column) -> Column:
+    return F.sequence(F.lit(1), F.greatest((F.length(whole) / 2).cast("int") - 1, F.lit(1)))
+
+
+def _merged_by_place(whole: Column, ranks: Column) -> Column:
+    """One place a turn.  The ranks of pairs are kept, and only those beside the merge looked up anew.
+
+    ``ranked`` holds for each part the rank of the pair that ends with it, and one null more.
+    """
+    rank = lambda left, right: rank_of(F.xxhash64(F.concat(left, right)), ranks)
+
+    def begin(parts: Column) -> Column:
+        ranked = F.transform(parts, lambda part, i: rank(F.get(parts, i - 1), part))
+        return F.struct(parts.alias("parts"), F.concat(ranked, F.array(F.lit(None).cast("long"))).alias("ranked"))
+
+    def merge(state: Column, _: Column) -> Column:
+        parts, ranked = state["parts"], state["ranked"]
 
-    def pieces(text: Column) -> Column:
-        return F.split(F.substring(text, F.lit(2), F.length(text) - 2), "><")
+        def apply(at: Column) -> Column:  # the right part's place, from 1
+            return bound(F.concat(F.get(parts, at - 2), F.get(parts, at - 1)), lambda new: F.struct(
+                F.concat(F.slice(parts, F.lit(1), at - 2), F.array(new), F.slice(parts, at + 1, F.size(parts))).alias("parts"),
+                F.concat(F.slice(ranked, F.lit(1), at - 2), F.array(rank(F.get(parts, at - 3), new), rank(new, F.get(parts, at))),
+                         F.slice(ranked, at + 2, F.size(parts))).alias("ranked")))
+
+        first = F.array_position(ranked, F.array_min(ranked)).cast("int")
+        return bound(first, lambda at: F.when(at.isNull(), state).otherwise(apply(at)))
+
+    return F.aggregate(_turns(whole), bound(_pieces(_bytes(whole)), begin), merge)["parts"]
+
+
+def _merged_by_pair(whole: Column, ranks: Column) -> Column:
+    """All places of a pair a turn, which takes few turns for a long run of one character."""
 
     def best(parts: Column) -> Column:
         pairs = F.zip_with(parts, F.slice(parts, F.lit(2), F.size(parts)), lambda a, b: F.xxhash64(F.concat(a, b)))
@@ -109,13 +155,10 @@ def merged_pieces(word: Column, ranks: Column) -> Column:
             return F.struct(F.when(found["first"].isNull(), state["text"]).otherwise(
                 F.replace(state["text"], old, new)).alias("text"), found["first"].isNotNull().alias("open"))
 
-        return F.when(state["open"], bound(bound(pieces(state["text"]), best), apply)).otherwise(state)
+        return F.when(state["open"], bound(bound(_pieces(state["text"]), best), apply)).otherwise(state)
 
-    whole = F.hex(word.cast("binary"))
-    start = F.struct(F.regexp_replace(whole, "(..)", "<$1>").alias("text"), F.lit(True).alias("open"))
-    turns = F.sequence(F.lit(1), F.greatest(F.octet_length(word) - 1, F.lit(1)))
-    return F.when(rank_of(F.xxhash64(whole), ranks).isNotNull(), F.array(whole)).otherwise(
-        pieces(F.aggregate(turns, start, merge)["text"]))
+    start = F.struct(_bytes(whole).alias("text"), F.lit(True).alias("open"))
+    return _pieces(F.aggregate(_turns(whole), start, merge)["text"])
 
 
 def distinct_words(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -124,23 +167,14 @@ def distinct_words(documents: DataFrame, text: str = "text") -> DataFrame:
     def run(batches):
         import regex
 
-        find, seen = regex.compile(WORD_PATTERN).findall, set()
-
-        def flush():
-            words = {w for u in seen for w in find(u)}
-            seen.clear()
-            return pa.RecordBatch.from_arrays([pa.array(list(words), pa.string())], ["word"])
-
+        find = regex.compile(WORD_PATTERN).findall
         for batch in batches:
-            for texts in small_batches(batch.column(0)):
-                for t in texts:
-                    if t:
-                        first, *rest = units(t)
-                        seen.add(first)
-                        seen.update([" " + u for u in set(rest)])
-                if len(seen) > GATHER:
-                    yield flush()
-        yield flush()
+            for texts in text_blocks(batch.column(0)):
+                found = unit_table(texts)[0]
+                one = pc.match_substring_regex(found, ONE_WORD)
+                more = {w for u in found.filter(pc.invert(one)).to_pylist() for w in find(u)}
+                for words in (found.filter(one), pa.array(list(more), pa.string())):
+                    yield pa.RecordBatch.from_arrays([words], ["word"])
 
     return documents.select(F.col(text).cast("string")).mapInArrow(run, "word string").distinct()
 
@@ -185,25 +219,38 @@ def write_word_ids(words: DataFrame) -> tuple[str, int]:
 
 
 @lru_cache(maxsize=1)
-def _cache(folder: str, bits: int) -> UnitCache:
-    import regex
+def _word_ids(folder: str, bits: int) -> HashArrays:
+    return HashArrays(folder, bits)
 
-    find, arrays = regex.compile(WORD_PATTERN).findall, HashArrays(folder, bits)
 
-    def encode_many(texts: list[str]) -> list[bytes]:
-        words = [find(t) for t in texts]
-        different = list({w for found in words for w in found})
-        keys = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in different), np.uint64, len(different))
-        order = np.argsort(keys)
-        there, found = arrays.look_up(keys[order], {"start": np.int64, "size": np.int64})
-        if not there.all():
-            raise KeyError(f"{different[order[np.argmin(there)]]!r} isn't among the encoded words")
-        shards = (keys[order] >> np.uint64(64 - bits)).tolist() if bits else [0] * len(order)
-        ids = {different[i]: arrays.array(s, "ids")[a:a + n].tobytes() for i, s, a, n in
-               zip(order.tolist(), shards, found["start"].tolist(), found["size"].tolist(), strict=True)}
-        return [b"".join([ids[w] for w in found]) for found in words]
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of consecutive spans."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
+
+
+def _unit_ids(found: pa.Array, arrays: HashArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token ids, and where those of each unit start and how many there are."""
+    import regex
 
-    return UnitCache(encode_many)
+    find = regex.compile(WORD_PATTERN).findall
+    one = pc.match_substring_regex(found, ONE_WORD).to_pylist()
+    words = [(u,) if single else find(u) for u, single in zip(found.to_pylist(), one, strict=True)]
+    keys = np.array([xxhash.xxh64_intdigest(w, 42) for ws in words for w in ws], np.uint64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    there, spans = arrays.look_up(keys, {"start": np.int64, "size": np.int64})
+    if not there.all():
+        raise KeyError(f"{[w for ws in words for w in ws][order[np.argmin(there)]]!r} isn't among the encoded words")
+    edges = np.searchsorted(shard_of(keys, arrays.bits), np.arange((1 << arrays.bits) + 1))
+    ids = [arrays.array(s, "ids")[_spans(spans["start"][a:b], spans["size"][a:b])]
+           for s, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
+    starts, sizes = np.empty((2, len(keys)), np.int64)
+    starts[order], sizes[order] = np.cumsum(spans["size"]) - spans["size"], spans["size"]
+    ids = np.concatenate([np.empty(0, np.uint32), *ids])[_spans(starts, sizes)]
+    ends = np.concatenate(([0], np.cumsum(sizes)))[np.cumsum([len(ws) for ws in words])]
+    starts = np.concatenate(([0], ends[:-1]))
+    return ids, starts, ends - starts
 
 
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], keep: list[str | Column], text: str = "text") -> DataFrame:
@@ -215,10 +262,14 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], keep: list[str |
     folder, bits = write_word_ids(encoded)
 
     def step(texts):
-        cache = _cache(folder, bits)
-        found = [x for part in small_batches(texts) for x in cache.encode(part)]
-        offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in found]))).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))]
+        encoded = []
+        for block in text_blocks(texts):
+            found, places, ends = unit_table(block)
+            ids, starts, sizes = _unit_ids(found, _word_ids(folder, bits))
+            sizes = sizes[places]
+            offsets = np.concatenate(([0], np.cumsum(sizes)[ends - 1])).astype(np.int32)
+            encoded.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[_spans(starts[places], sizes)].view(np.int32))))
+        return [pa.concat_arrays(encoded)]
 
     return map_texts(documents, text, keep, "ids array<int>", lambda: step)
 
