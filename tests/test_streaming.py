@@ -2,11 +2,13 @@
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cellload.sinks import CellStore
-from cellload.streaming.stream_load import stream_load
+from cellload.streaming.stream_load import read_quarantine, stream_load
 from cellload.tables import spec
 
 
@@ -43,3 +45,21 @@ def test_a_bad_file_stops_the_stream_after_the_files_before_it(spark, tmp_root):
     with pytest.raises(StreamingQueryException, match="bad line in reason: shard 3 line 2"):
         stream_load(spark, landing, spec("reason"), store, f"{tmp_root}/checkpoint", "reasons").awaitTermination()
     assert _ids(store) == {"0b1": "A", "0b10": "B"}
+
+
+def test_many_small_files_do_not_take_a_task_each(spark, tmp_root):
+    store, landing = CellStore(spark, f"{tmp_root}/store"), f"{tmp_root}/landing"
+    os.makedirs(landing)
+    kinds = pa.schema([("shard", pa.int32()), ("line_no", pa.int32()), ("line", pa.string())])
+    for shard in range(1, 61):
+        # Every tenth line is malformed on purpose.
+        line = f"{shard}|R{shard}|x" if shard % 10 else "y|R|x"
+        pq.write_table(pa.table([[shard], [1], [line]], schema=kinds), f"{landing}/{shard}.parquet")
+    query = stream_load(spark, landing, spec("reason"), store, f"{tmp_root}/checkpoint", "reasons", f"{tmp_root}/quarantine")
+    query.awaitTermination()
+    assert _ids(store) == {f"0b{shard:b}": f"R{shard}" for shard in range(1, 61) if shard % 10}
+    assert read_quarantine(spark, f"{tmp_root}/quarantine").count() == 6
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert tasks and max(tasks) < 20
