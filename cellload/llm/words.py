@@ -17,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-BLOCK_BYTES = 1 << 20
+#: A block's hashes and sums take some eighty times as much memory while it is worked on.
+BLOCK_BYTES = 1 << 18
 LONG_WORD = 256
 
 _STEP = 0xD1342543DE82EF95
