@@ -111,6 +111,20 @@ def test_text_shards_scan_numbers_lines(spark, tmp_root):
     assert got == set(expected)
 
 
+def test_text_shards_are_numbered_without_a_shuffle(spark, tmp_root):
+    os.makedirs(os.path.join(tmp_root, "reason"))
+    with open(os.path.join(tmp_root, "reason", "reason_01.dat"), "w") as f:
+        f.writelines(f"{i}|x\n" for i in range(5000))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")  # less than the lines take
+    try:
+        lines = scan_shard_range(spark, tmp_root, "reason", [1])
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert lines.where("line = concat(line_no - 1, '|x')").count() == 5000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_region_files_cover_every_cell_in_order(spark, tmp_root):
     rows = [(binkey(k), "long", q, bytearray(b"v")) for k in range(1, 40) for q in ("a", "b")]
     cells = spark.createDataFrame(rows, "row_key string, family string, qualifier string, value binary")
