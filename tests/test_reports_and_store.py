@@ -51,6 +51,19 @@ def test_dedupe_and_shard_sizes(spark, tmp_root):
     assert sizes == {(1, 1, 5, 4), (2, 1, 5, 4), (3, 2, 10, 4)}
 
 
+def test_dedupe_reads_each_table_once(spark, tmp_root):
+    for t in ("store_sales_lines", "store_returns_lines", "web_sales_lines", "inventory_lines", "review_lines"):
+        write_line_table(spark, tmp_root, t, [(1, 1, "a"), (2, 7, "a "), (2, 8, ""), (2, 9, None)])
+    write_line_table(spark, tmp_root, "clickstream_lines", [(2, 1, None), (1, 5, None), (3, 1, ""), (None, 2, ""), (4, 4, "x"), (4, 4, "x")])
+    rows = [("item", 1, 1, "a"), ("store", 1, 1, "a"), ("item", 2, 1, "a"), (None, 1, 1, "b"), (None, 1, 2, "b")]
+    write_line_table(spark, tmp_root, "dim_lines", rows, with_stem=True)
+    write_line_table(spark, tmp_root, "calendar_lines", [("reason", None, 1, "a"), ("reason", 1, None, "a")], with_stem=True)
+    found = reports.dedupe_repeated_lines(spark, tmp_root)
+    assert {tuple(r) for r in found.collect()} == {
+        ("web_clickstreams", 1, 5, 2), ("web_clickstreams", 3, 1, 2), ("web_clickstreams", 4, 4, 2), ("item", 1, 1, 2), ("reason", None, None, 2)}
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 2 * 8  # a final and an initial plan
+
+
 def test_strict_parse(spark, tmp_root):
     write_line_table(spark, tmp_root, "clickstream_lines",
                      [(1, 1, "1|2|3|4|5|6|7"), (1, 2, "1|2|3||5|6|7"), (1, 3, "1|2|3|+4|5|6|7"),
