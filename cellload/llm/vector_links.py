op5_link_embeddings: compare vectors in blocks until few pairs are left

Symptom: comparing tiles took most of the CPU time, and it grows with the square of the number of vectors.
Evidence: the comparing stage took 21 of some 30 task seconds for 51,282 vectors. After the first 8 components 7 % of all pairs were still open, and each was gathered from both tiles to go on.
Fix: a row's leading components and the norm of its rest form one shorter row, so a matrix product bounds all pairs of a block at once. Blocks are multiplied in single precision until at most 1 % of their pairs are open, and only those are gathered. Cosines of the pairs that remain are still computed in full in double precision.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 310 -> 349 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.14 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 7519 -> 3039 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.36 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 312 -> 278 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.13 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 36 -> 37 MB.

@@ -3,7 +3,7 @@
 Vectors are scaled to length one and turned so that their components are in
 order of variance.  A tree over the leading components groups them into tiles.
 Two tiles whose boxes lie too far apart hold no link and never meet.  For the
-others, products over the leading components are added up first; what the rest
+others, products over the leading components come first; what the rest
 can add is at most the product of the two remaining norms, so most pairs are
 dropped after a few components.  The survivors' cosines are computed in full,
 in double precision, from the vectors as given.
@@ -37,6 +37,8 @@ TILE = 4096
 #: Vectors the tree is fitted to; a leaf has at least ``LEAF_SAMPLE`` of them.
 TREE_SAMPLE, LEAF_SAMPLE = 50_000, 50
 STAGES = (8, 16, 32)
+#: Share of a block's pairs up to which they are looked at one by one.
+FEW_PAIRS = 0.01
 SLACK = 1e-6
 
 
@@ -88,23 +90,33 @@ def _leaf(points: np.ndarray, splits: list[tuple[int, float]]) -> np.ndarray:
     return at - len(splits)
 
 
+def _leading(m: np.ndarray, k: int) -> np.ndarray:
+    """The first ``k`` components and the norm of the rest: the product of two such rows bounds the cosine."""
+    rest = np.sqrt(np.einsum("ij,ij->i", m[:, k:], m[:, k:]))
+    return np.column_stack((m[:, :k].astype(np.float32), rest.astype(np.float32)))
+
+
 def _close(a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of two turned tiles that can reach ``least``, by growing sets of components."""
+    """Pairs of rows of two turned tiles that can reach ``least``, by growing sets of components.
+
+    All pairs of a block are multiplied at once until few are left, and those one by one.  Single
+    precision is enough to drop pairs: ``least`` is lowered by more than rounding can take away.
+    """
+    dims = a.shape[1]
+    least -= (dims + 4) * float(np.finfo(np.float32).eps)
+    steps = [(_leading(a, k), _leading(b, k)) for k in (*(k for k in STAGES if k < dims), dims)]
     rows, cols = [], []
     for low in range(0, len(a), 512):
-        x = a[low:low + 512]
-        done = STAGES[0]
-        rest = lambda m, k: np.sqrt(np.maximum((m[:, k:] ** 2).sum(1), 0))
-        part = x[:, :done] @ b[:, :done].T
-        i, j = np.nonzero(part + np.outer(rest(x, done), rest(b, done)) >= least)
-        sums = part[i, j]
-        for upto in (*STAGES[1:], a.shape[1]):
-            if upto <= done or not len(i):
-                continue
-            sums = sums + np.einsum("ij,ij->i", x[i, done:upto], b[j, done:upto])
-            keep = sums + rest(x, upto)[i] * rest(b, upto)[j] >= least
-            i, j, sums, done = i[keep], j[keep], sums[keep], upto
-        rows.append(i + low)
+        for done, (x, y) in enumerate(steps, 1):
+            near = x[low:low + 512] @ y.T >= least
+            if np.count_nonzero(near) <= FEW_PAIRS * near.size:
+                break
+        i, j = np.divmod(np.flatnonzero(near), len(b))  # quicker than nonzero() of a matrix
+        i += low
+        for x, y in steps[done:]:
+            keep = np.einsum("ij,ij->i", x[i], y[j]) >= least
+            i, j = i[keep], j[keep]
+        rows.append(i)
         cols.append(j)
     return np.concatenate(rows), np.concatenate(cols)
 

@@ -73,3 +73,19 @@ def test_pairs_of_tiles_travel_without_their_vectors(spark, monkeypatch):
     assert all(found[i][0] == links[i] and found[i][1] <= i % 100 for i in range(300))
     compared = [schema for name, schema in sent if name == "compare"]
     assert compared and all(f.dataType.simpleString() == "bigint" for schema in compared for f in schema)
+
+
+def test_close_pairs_are_found_in_blocks(monkeypatch):
+    r = np.random.default_rng(3)
+    single, run = [], np.einsum
+    monkeypatch.setattr(np, "einsum", lambda how, x, y: single.append(len(x)) or run(how, x, y))
+    for dims in (1, 5, 8, 9, 64):
+        a = r.normal(size=(700, dims))
+        b = np.concatenate((r.normal(size=(290, dims)), a[:10], a[:10] + r.normal(size=(10, dims)) * 0.02))
+        a, b = (m / np.linalg.norm(m, axis=1)[:, None] for m in (a, b))
+        i, j = vector_links._close(a, b, 0.95)
+        found, linked = set(zip(i.tolist(), j.tolist(), strict=True)), set(zip(*np.nonzero(a @ b.T >= 0.95), strict=True))
+        assert linked and found >= linked
+        assert all(a[x] @ b[y] >= 0.9499 for x, y in found)
+    # Few pairs are taken out of their block, though most random ones are open after the first components.
+    assert max(single) <= max(700, 512 * 310 // 100)
