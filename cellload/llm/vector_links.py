@@ -51,18 +51,20 @@ def principal_axes(vectors: DataFrame, dims: int) -> np.ndarray:
     """Axes (columns) in order of falling variance, from all of ``vectors`` (``embedding``)."""
 
     def moments(batches):
-        total = np.zeros((dims + 1, dims))
+        total, n = np.zeros((dims + 1, dims)), 0
         for batch in batches:
             x = _unit(batch.column(0), dims)
             total[:-1] += x.T @ x
             total[-1] += x.sum(0)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["at", "value"])
+            n += len(x)
+        values = np.append(total, n)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["at", "value"])
 
     sums = vectors.select("embedding").mapInArrow(moments, "at long, value double").groupBy("at").agg(F.sum("value"))
-    total = np.zeros((dims + 1) * dims)
+    total = np.zeros((dims + 1) * dims + 1)
     for at, value in sums.collect():  # one row for each pair of dimensions
         total[at] = value
-    total, n = total.reshape(dims + 1, dims), max(vectors.count(), 1)
+    total, n = total[:-1].reshape(dims + 1, dims), max(total[-1], 1)
     mean = total[-1] / n
     return np.linalg.eigh(total[:-1] / n - np.outer(mean, mean))[1][:, ::-1]
 
@@ -249,13 +251,14 @@ def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     rows = vectors.select("vec_id", F.col("embedding").cast("array<float>" if single else "array<double>").alias("embedding"))
     sound = F.col("embedding").isNotNull() & ~F.exists(
         "embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("embedding", lambda x: x != 0)
+    # A filter on a column made with the check would run it several times for each vector.
+    whole = rows.where(sound).select("vec_id", "embedding", F.xxhash64("embedding").alias("mark"))
     rows = rows.select("vec_id", F.when(sound, F.col("embedding")).alias("embedding"))
     # Two hashes stand for a vector, so that only tiles hold vectors.
     marks = [F.when(F.col("embedding").isNotNull(), F.xxhash64(*salt, "embedding")).alias(name)
              for name, salt in (("mark", []), ("mark_2", [F.lit(1)]))]
     rows = rows.select("vec_id", "embedding", *marks)
     marked = stored(rows.select("vec_id", F.size("embedding").alias("dims"), "mark", "mark_2"), "vector-marks")
-    whole = rows.where("embedding is not null")
     # Vectors of different lengths have no cosine; those of each length are compared by themselves.
     lengths = marked.where("mark is not null").groupBy("dims").agg(F.approx_count_distinct("mark").alias("n")).collect()
     linked = [_link_classes(whole.where(F.size("embedding") == r.dims), r.dims, r.n, least) for r in sorted(lengths)]

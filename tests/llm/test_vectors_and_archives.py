@@ -89,3 +89,18 @@ def test_close_pairs_are_found_in_blocks(monkeypatch):
         assert all(a[x] @ b[y] >= 0.9499 for x, y in found)
     # Few pairs are taken out of their block, though most random ones are open after the first components.
     assert max(single) <= max(700, 512 * 310 // 100)
+
+
+def test_vectors_are_checked_once_in_a_pass(spark, monkeypatch):
+    plans, run = [], vector_links.principal_axes
+
+    def watched(vectors, dims):
+        plans.append(vectors.select("embedding")._jdf.queryExecution().optimizedPlan().toString())
+        return run(vectors, dims)
+
+    monkeypatch.setattr(vector_links, "principal_axes", watched)
+    vectors = [[1.0, 0.0], [2.0, 0.0], None, [0.0, 0.0], [1.0, None], [None, None], [float("inf"), 1.0], [], [-1.0, 0.0]]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.link_vectors(df).collect()}
+    assert found == {0: (1, 0), 1: (1, 0)} | {i: (0, i) for i in range(2, 9)}
+    assert [p.count("exists(") for p in plans] == [2]  # one for unsound components, one for a component other than zero
